@@ -17,6 +17,8 @@ from airshed.operators import features as feat
 from airshed.operators import fills, hourly, lags, series, stats
 from airshed.schema import DAILY_COLUMNS, KEY
 from airshed.plans import features as feature_plans
+from airshed.plans import ingest as ingest_plans
+from airshed.sources import backfill_plan, payloads
 from airshed.session import work_path
 from airshed.sources.feature_store import FeatureStore
 from airshed.sources.tables import Catalog
@@ -222,3 +224,64 @@ def backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
     store = FeatureStore(spark, work_path(spark, "feature-table"))
     return feature_plans.backfill_features(cat.weather_hourly(), cat.pollution_hourly(), store)
+
+
+# --- landed responses -----------------------------------------------------
+
+def _ingest(spark: SparkSession, responses: DataFrame, feed, name: str) -> DataFrame:
+    good, bad = payloads.parse_history(responses, feed)
+    out = work_path(spark, f"{name}-ingest")
+    return ingest_plans.write_ingest(good, bad, out)
+
+
+def ingest_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses weather history responses into readings, writes them and a quarantine; returns the readings table."""
+    cat = Catalog(spark, data_dir)
+    return _ingest(spark, cat.weather_responses(), payloads.WEATHER, "weather")
+
+
+def ingest_pollution_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = Catalog(spark, data_dir)
+    return _ingest(spark, cat.pollution_responses(), payloads.POLLUTION, "pollution")
+
+
+def parse_weather_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.parse_forecasts(Catalog(spark, data_dir).weather_responses(), payloads.WEATHER)
+
+
+def parse_pollution_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.parse_forecasts(Catalog(spark, data_dir).pollution_responses(), payloads.POLLUTION)
+
+
+def bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = Catalog(spark, data_dir)
+    return payloads.bad_responses(cat.weather_responses(), cat.pollution_responses())
+
+
+def chunked_range_plan(spark: SparkSession, data_dir: str, start: int = backfill_plan.DEFAULT_START,
+                       end: int = backfill_plan.DEFAULT_END) -> DataFrame:
+    return backfill_plan.range_pieces(Catalog(spark, data_dir).stations(), start, end)
+
+
+def backfill_missing_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = Catalog(spark, data_dir)
+    plan = backfill_plan.range_pieces(cat.stations())
+    return backfill_plan.missing_pieces(plan, cat.weather_responses())
+
+
+def daily_feature_update(spark: SparkSession, data_dir: str, store_path: str, run_day=RUN_DAY,
+                         lookback_days: int = 10) -> DataFrame:
+    """Builds each station's row for ``run_day`` and upserts it into the feature table at ``store_path``."""
+    cat = Catalog(spark, data_dir)
+    store = FeatureStore(spark, store_path)
+    return feature_plans.daily_feature_update(cat.weather_hourly(), cat.pollution_hourly(), store, run_day,
+                                              lookback_days)
+
+
+def feature_catchup(spark: SparkSession, data_dir: str, store_path: str, run_day=RUN_DAY,
+                    lookback_days: int = 10) -> DataFrame:
+    """Builds and upserts every day missing since each station's last stored day, up to ``run_day``."""
+    cat = Catalog(spark, data_dir)
+    store = FeatureStore(spark, store_path)
+    return feature_plans.feature_catchup(cat.weather_hourly(), cat.pollution_hourly(), store, run_day,
+                                         lookback_days)

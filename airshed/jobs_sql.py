@@ -262,6 +262,95 @@ FROM o"""
 
 RECENT_HISTORY = f"""WITH {CURRENT_CTE} SELECT * FROM cur WHERE date > DATE '2025-10-16'"""
 
+
+def _payload_sql(table: str, kind: str | None, fields: list[tuple[str, str, str]]) -> str:
+    """Entries of usable responses (status 200, valid JSON, every entry holding every key) as readings."""
+    objects = sorted({o for _, o, _ in fields})
+    has = " AND ".join(
+        ["list_contains(json_keys(e), 'dt')"]
+        + [f"json_type(e, '$.{o}') = 'OBJECT'" for o in objects]
+        + [f"list_contains(json_keys(json_extract(e, '$.{o}')), '{k}')" for _, o, k in fields]
+    )
+    vals = ", ".join(
+        f"CASE WHEN isnan(TRY_CAST(json_extract_string(e, '$.{o}.{k}') AS DOUBLE)) THEN NULL "
+        f"ELSE TRY_CAST(json_extract_string(e, '$.{o}.{k}') AS DOUBLE) END AS {c}"
+        for c, o, k in fields
+    )
+    where_kind = f"kind = '{kind}' AND " if kind else ""
+    return f"""WITH r AS (SELECT * FROM {table} WHERE {where_kind}http_status = 200 AND body IS NOT NULL AND json_valid(body)),
+e AS (SELECT response_id, station_id, fetched_at, unnest(CAST(coalesce(json_extract(body, '$.list'), '[]') AS JSON[])) AS e FROM r),
+bad AS (SELECT DISTINCT response_id FROM e WHERE NOT coalesce(json_type(e) = 'OBJECT' AND {has}, false)),
+ok AS (SELECT * FROM e WHERE response_id NOT IN (SELECT response_id FROM bad))
+SELECT response_id, station_id, fetched_at, CAST(TRY_CAST(json_extract_string(e, '$.dt') AS DOUBLE) AS BIGINT) AS dt, {vals} FROM ok"""
+
+
+_WEATHER_FIELDS = [("temp", "main", "temp"), ("humidity", "main", "humidity"), ("wind_speed", "wind", "speed")]
+_POLLUTION_FIELDS = [("aqi", "main", "aqi")] + [(c, "components", c) for c in ["co", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"]]
+
+INGEST_WEATHER_HISTORY = f"""SELECT response_id, station_id, dt, temp, humidity, wind_speed FROM (
+{_payload_sql('weather_responses', 'history', _WEATHER_FIELDS)})"""
+INGEST_POLLUTION_HISTORY = f"""SELECT response_id, station_id, dt, aqi, co, no2, o3, so2, pm2_5, pm10, nh3 FROM (
+{_payload_sql('pollution_responses', 'history', _POLLUTION_FIELDS)})"""
+PARSE_WEATHER_FORECASTS = _payload_sql("weather_responses", "forecast", _WEATHER_FIELDS)
+PARSE_POLLUTION_FORECASTS = _payload_sql("pollution_responses", "forecast", _POLLUTION_FIELDS)
+
+
+def _bad_sql(table: str, feed: str, fields) -> str:
+    objects = sorted({o for _, o, _ in fields})
+    has = " AND ".join(
+        ["list_contains(json_keys(e), 'dt')"]
+        + [f"json_type(e, '$.{o}') = 'OBJECT'" for o in objects]
+        + [f"list_contains(json_keys(json_extract(e, '$.{o}')), '{k}')" for _, o, k in fields]
+    )
+    return f"""SELECT '{feed}' AS feed, response_id, station_id, kind,
+  CASE WHEN http_status <> 200 THEN 'status'
+       WHEN body IS NULL OR NOT json_valid(body) THEN 'invalid_json'
+       WHEN EXISTS (SELECT 1 FROM (SELECT unnest(CAST(coalesce(json_extract(
+                      CASE WHEN http_status = 200 AND json_valid(t.body) THEN t.body END, '$.list'), '[]') AS JSON[])) AS e) x
+                    WHERE NOT coalesce(json_type(e) = 'OBJECT' AND {has}, false)) THEN 'missing_field' END AS reason
+FROM {table} t"""
+
+
+BAD_RESPONSES = f"""SELECT * FROM ({_bad_sql('weather_responses', 'weather', _WEATHER_FIELDS)}
+UNION ALL {_bad_sql('pollution_responses', 'pollution', _POLLUTION_FIELDS)}) WHERE reason IS NOT NULL"""
+
+CHUNKED_RANGE_PLAN = """SELECT station_id, CAST(i + 1 AS INTEGER) AS piece, 1730073600 + i * 604801 AS piece_start,
+  least(1730073600 + i * 604801 + 604800, 1761436800) AS piece_end
+FROM stations, range(0, 1000) t(i) WHERE 1730073600 + i * 604801 < 1761436800"""
+
+BACKFILL_MISSING_PIECES = f"""WITH plan AS ({CHUNKED_RANGE_PLAN}),
+bad AS ({_bad_sql('weather_responses', 'weather', _WEATHER_FIELDS)}),
+done AS (SELECT DISTINCT w.station_id, w.range_start, w.range_end FROM weather_responses w
+         JOIN bad b ON b.response_id = w.response_id WHERE w.kind = 'history' AND b.reason IS NULL)
+SELECT * FROM plan WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.station_id = plan.station_id
+  AND d.range_start = plan.piece_start AND d.range_end = plan.piece_end)"""
+
+
+_DAILY_OF_CUR = "station_id, date, " + _D
+
+DAILY_FEATURE_UPDATE = f"""WITH {DAILY_CTE}, {CURRENT_CTE},
+n AS (SELECT * FROM d WHERE date = DATE '2025-10-26'),
+hist AS (SELECT {_DAILY_OF_CUR} FROM cur WHERE date > DATE '2025-10-16' AND date < DATE '2025-10-26'
+         AND station_id IN (SELECT station_id FROM n)),
+u AS (SELECT * FROM hist UNION ALL SELECT * FROM n),
+f AS (SELECT station_id, date, {_D}, {_ROW_LAGS}, CAST(month(date) AS BIGINT) AS month FROM u)
+SELECT * FROM f WHERE date = DATE '2025-10-26'"""
+
+_BOUNDED_LAGS = ", ".join(
+    f"CASE WHEN lag(date, {k}) OVER (PARTITION BY station_id ORDER BY date) > date - 10 "
+    f"THEN lag({src}, {k}) OVER (PARTITION BY station_id ORDER BY date) END AS {p}_lag_{k}_day"
+    for p, src in LAG_SOURCES for k in LAG_STEPS
+)
+
+FEATURE_CATCHUP = f"""WITH {DAILY_CTE}, {CURRENT_CTE},
+l AS (SELECT station_id, max(date) AS last_date FROM cur GROUP BY 1 HAVING max(date) < DATE '2025-10-26'),
+n AS (SELECT d.* FROM d JOIN l USING (station_id) WHERE d.date > l.last_date AND d.date <= DATE '2025-10-26'),
+hist AS (SELECT {', '.join('cur.' + c for c in _DAILY_OF_CUR.split(', '))} FROM cur JOIN l USING (station_id)
+         WHERE cur.date > l.last_date - 10),
+u AS (SELECT *, false AS is_new FROM hist UNION ALL SELECT *, true AS is_new FROM n),
+f AS (SELECT station_id, date, {_D}, {_BOUNDED_LAGS}, CAST(month(date) AS BIGINT) AS month, is_new FROM u)
+SELECT * EXCLUDE (is_new) FROM f WHERE is_new"""
+
 REFERENCE_SQL: dict[str, str] = {
     "hourly_join": HOURLY_JOIN,
     "daily_aqi": DAILY_AQI,
@@ -293,4 +382,13 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_run_status": DAILY_RUN_STATUS,
     "recent_history": RECENT_HISTORY,
     "backfill_features": BACKFILL_FEATURE_ROWS,
+    "ingest_weather_history": INGEST_WEATHER_HISTORY,
+    "ingest_pollution_history": INGEST_POLLUTION_HISTORY,
+    "parse_weather_forecasts": PARSE_WEATHER_FORECASTS,
+    "parse_pollution_forecasts": PARSE_POLLUTION_FORECASTS,
+    "bad_responses": BAD_RESPONSES,
+    "chunked_range_plan": CHUNKED_RANGE_PLAN,
+    "backfill_missing_pieces": BACKFILL_MISSING_PIECES,
+    "daily_feature_update": DAILY_FEATURE_UPDATE,
+    "feature_catchup": FEATURE_CATCHUP,
 }

@@ -34,7 +34,8 @@ def backfill_feature_rows(weather: DataFrame, pollution: DataFrame) -> DataFrame
 def backfill_features(weather: DataFrame, pollution: DataFrame, store: FeatureStore) -> DataFrame:
     """Builds the complete feature rows and loads them as the whole feature table."""
     store.load(backfill_feature_rows(weather, pollution))
-    return store.current().select(*FEATURE_ROW_COLUMNS)
+    # Keys are unique by the load's guard, so the stored rows are the current rows.
+    return store.stored().select(*FEATURE_ROW_COLUMNS)
 
 
 def _guard_run_day(rows: DataFrame, run_day: _dt.date) -> DataFrame:

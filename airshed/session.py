@@ -27,6 +27,9 @@ def configure_session(spark: SparkSession) -> SparkSession:
     for key, value in _SESSION_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if spark.sparkContext.master.startswith("local"):
+        # One machine lists a date-partitioned table faster than a listing job can.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     checkpoint_dir(spark)
     return spark
 

@@ -74,7 +74,7 @@ class FeatureStore:
     def _with_key_guard(rows: DataFrame) -> DataFrame:
         copies = F.count(F.lit(1)).over(Window.partitionBy(KEY, "date"))
         guard = F.when(copies > 1, F.raise_error(F.lit("feature rows repeat a (station_id, date) key")))
-        return rows.filter(guard.isNull())
+        return rows.withColumn("_guard", guard).filter(F.col("_guard").isNull()).drop("_guard")
 
     def _write(self, df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
         writer = df.select(*STORED_COLUMNS).repartition("date").write.mode(mode).partitionBy("date")
