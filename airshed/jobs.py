@@ -17,10 +17,13 @@ from airshed.operators import features as feat
 from airshed.operators import fills, hourly, lags, series, stats
 from airshed.schema import DAILY_COLUMNS, KEY
 from airshed.plans import features as feature_plans
+from airshed.plans import forecast
 from airshed.plans import ingest as ingest_plans
+from airshed.plans import training
 from airshed.sources import backfill_plan, payloads
 from airshed.session import work_path
 from airshed.sources.feature_store import FeatureStore
+from airshed.sources.registry import ModelRegistry, latest_versions
 from airshed.sources.tables import Catalog
 
 RUN_DAY = "2025-10-26"
@@ -285,3 +288,73 @@ def feature_catchup(spark: SparkSession, data_dir: str, store_path: str, run_day
     store = FeatureStore(spark, store_path)
     return feature_plans.feature_catchup(cat.weather_hourly(), cat.pollution_hourly(), store, run_day,
                                          lookback_days)
+
+
+# --- models ---------------------------------------------------------------
+
+def _fit_query(kind: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return training.test_predictions(kind, _current(Catalog(spark, data_dir)))
+
+    run.__name__ = f"fit_{kind}"
+    run.__doc__ = f"Test-row predictions of the {kind.replace('_', ' ')} model fitted on the training rows."
+    return run
+
+
+fit_linear = _fit_query("linear")
+fit_random_forest = _fit_query("random_forest")
+fit_gradient_boosting = _fit_query("gradient_boosting")
+fit_deep_boosting = _fit_query("deep_boosting")
+fit_mlp = _fit_query("mlp")
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.compare_models(_current(Catalog(spark, data_dir)))
+
+
+def model_load_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_versions(Catalog(spark, data_dir).model_versions())
+
+
+def retrain(spark: SparkSession, data_dir: str, registry_root: str, name: str = "aqi_model") -> DataFrame:
+    """Trains the pooled production model, scores the holdout and registers it in the registry at ``registry_root``."""
+    return training.retrain(_current(Catalog(spark, data_dir)), ModelRegistry(spark, registry_root), name)
+
+
+def score_history(spark: SparkSession, data_dir: str, registry_root: str, name: str = "aqi_model") -> DataFrame:
+    return training.score_rows(_current(Catalog(spark, data_dir)), ModelRegistry(spark, registry_root), name)
+
+
+def station_model_errors(spark: SparkSession, data_dir: str, registry_root: str, name: str = "aqi_model") -> DataFrame:
+    return training.station_errors(score_history(spark, data_dir, registry_root, name))
+
+
+# --- serving --------------------------------------------------------------
+
+def today_estimate(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    cat = Catalog(spark, data_dir)
+    return forecast.today_estimate(cat.weather_hourly(), cat.pollution_hourly(), _current(cat), as_of)
+
+
+def forecast_inputs(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    cat = Catalog(spark, data_dir)
+    return forecast.forecast_inputs(cat.weather_responses(), cat.pollution_responses(), as_of)
+
+
+def recursive_forecast(spark: SparkSession, data_dir: str, registry_root: str, as_of=AS_OF,
+                       name: str = "aqi_model") -> DataFrame:
+    """Three-day recursive forecast per station with the latest registered model."""
+    cat = Catalog(spark, data_dir)
+    _, model, features = ModelRegistry(spark, registry_root).load_latest(name)
+    current = _current(cat)
+    today = forecast.today_estimate(cat.weather_hourly(), cat.pollution_hourly(), current, as_of)
+    inputs = forecast.forecast_inputs(cat.weather_responses(), cat.pollution_responses(), as_of)
+    return forecast.station_forecast(current, today, inputs, model, features, as_of)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, registry_root: str, first_anchor="2025-09-01",
+                      last_anchor="2025-10-23", name: str = "aqi_model") -> DataFrame:
+    """One-, two- and three-day error of the recursive forecast replayed over past anchor days."""
+    cat = Catalog(spark, data_dir)
+    _, model, features = ModelRegistry(spark, registry_root).load_latest(name)
+    return forecast.forecast_backtest(_current(cat), model, features, first_anchor, last_anchor)
