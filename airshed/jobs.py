@@ -20,6 +20,7 @@ from airshed.plans import features as feature_plans
 from airshed.plans import forecast
 from airshed.plans import ingest as ingest_plans
 from airshed.plans import training
+from airshed.models import shap
 from airshed.sources import backfill_plan, payloads
 from airshed.session import work_path
 from airshed.sources.feature_store import FeatureStore
@@ -294,7 +295,7 @@ def feature_catchup(spark: SparkSession, data_dir: str, store_path: str, run_day
 
 def _fit_query(kind: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return training.test_predictions(kind, _current(Catalog(spark, data_dir)))
+        return training.holdout_predictions(kind, _current(Catalog(spark, data_dir)))
 
     run.__name__ = f"fit_{kind}"
     run.__doc__ = f"Test-row predictions of the {kind.replace('_', ' ')} model fitted on the training rows."
@@ -358,3 +359,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str, registry_root: str, fi
     cat = Catalog(spark, data_dir)
     _, model, features = ModelRegistry(spark, registry_root).load_latest(name)
     return forecast.forecast_backtest(_current(cat), model, features, first_anchor, last_anchor)
+
+
+def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapley attribution of each test prediction of the production model to its 42 inputs."""
+    return training.shap_values(_current(Catalog(spark, data_dir)), work_path(spark, "shap"))
+
+
+def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by mean absolute attribution over the test rows."""
+    return shap.importance(shap_values(spark, data_dir))

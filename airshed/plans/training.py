@@ -7,10 +7,11 @@ well a model recovers the same-day index formula, not multi-day skill.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.models import mlp, regressors
+from airshed.models import mlp, regressors, shap
 from airshed.operators.features import chronological_split, complete_rows
 from airshed.schema import KEY, LABEL, MODEL_FEATURES
 from airshed.sources.registry import ModelRegistry
@@ -38,7 +39,7 @@ def fit(kind: str, train: DataFrame):
     raise ValueError(f"unknown model {kind}")
 
 
-def test_predictions(kind: str, current: DataFrame) -> DataFrame:
+def holdout_predictions(kind: str, current: DataFrame) -> DataFrame:
     """(station_id, date, label, prediction) for the test rows of a model fitted on the training rows."""
     rows = split_rows(current)
     model = fit(kind, rows.filter(~F.col("is_test")))
@@ -113,3 +114,20 @@ def station_errors(scored: DataFrame) -> DataFrame:
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err).alias("bias"),
     )
+
+
+def background_rows(train: DataFrame, size: int = 100) -> DataFrame:
+    """A fixed pseudo-random set of up to ``size`` training rows (a top-k by row hash)."""
+    return train.orderBy(F.xxhash64(KEY, "date"), KEY, "date").limit(size)
+
+
+def shap_values(current: DataFrame, work_dir: str, background_size: int = 100) -> DataFrame:
+    """Per test row and feature: value, interventional Shapley value and base value of the production model."""
+    spark = current.sparkSession
+    rows = split_rows(current)
+    train = rows.filter(~F.col("is_test"))
+    model = regressors.fit_boosting(train, regressors.PRODUCTION_BOOSTING)
+    ens = shap.read_ensemble(spark, model, work_dir)
+    bg = background_rows(train, background_size).select(*MODEL_FEATURES).collect()
+    background = np.array([[float(v) for v in r] for r in bg], dtype=np.float64).reshape(len(bg), len(MODEL_FEATURES))
+    return shap.explain(rows.filter(F.col("is_test")), ens, background, MODEL_FEATURES)
