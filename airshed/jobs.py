@@ -21,6 +21,7 @@ from airshed.plans import forecast
 from airshed.plans import ingest as ingest_plans
 from airshed.plans import training
 from airshed.models import shap
+from airshed.streaming import daily_stream
 from airshed.sources import backfill_plan, payloads
 from airshed.session import work_path
 from airshed.sources.feature_store import FeatureStore
@@ -369,3 +370,11 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by mean absolute attribution over the test rows."""
     return shap.importance(shap_values(spark, data_dir))
+
+
+def stream_daily_features(spark: SparkSession, data_dir: str, delay: str = "11 days") -> DataFrame:
+    """Feature rows built by the streaming job over both hourly feeds, after every day has closed."""
+    cat = Catalog(spark, data_dir)
+    return daily_stream.stream_daily_features(
+        spark, data_dir, cat.weather_hourly(), cat.pollution_hourly(), work_path(spark, "stream"), delay
+    )

@@ -351,6 +351,9 @@ u AS (SELECT *, false AS is_new FROM hist UNION ALL SELECT *, true AS is_new FRO
 f AS (SELECT station_id, date, {_D}, {_BOUNDED_LAGS}, CAST(month(date) AS BIGINT) AS month, is_new FROM u)
 SELECT * EXCLUDE (is_new) FROM f WHERE is_new"""
 
+STREAM_DAILY_FEATURES = f"""WITH {DAILY_CTE}
+SELECT station_id, date, {_D}, {_ROW_LAGS}, CAST(month(date) AS BIGINT) AS month FROM d"""
+
 REFERENCE_SQL: dict[str, str] = {
     "hourly_join": HOURLY_JOIN,
     "daily_aqi": DAILY_AQI,
@@ -391,4 +394,5 @@ REFERENCE_SQL: dict[str, str] = {
     "backfill_missing_pieces": BACKFILL_MISSING_PIECES,
     "daily_feature_update": DAILY_FEATURE_UPDATE,
     "feature_catchup": FEATURE_CATCHUP,
+    "stream_daily_features": STREAM_DAILY_FEATURES,
 }
