@@ -22,7 +22,7 @@ from airshed.plans import ingest as ingest_plans
 from airshed.plans import training
 from airshed.models import shap
 from airshed.streaming import daily_stream
-from airshed.sources import backfill_plan, payloads
+from airshed.sources import backfill_plan, csv_io, payloads
 from airshed.session import work_path
 from airshed.sources.feature_store import FeatureStore
 from airshed.sources.registry import ModelRegistry, latest_versions
@@ -378,3 +378,19 @@ def stream_daily_features(spark: SparkSession, data_dir: str, delay: str = "11 d
     return daily_stream.stream_daily_features(
         spark, data_dir, cat.weather_hourly(), cat.pollution_hourly(), work_path(spark, "stream"), delay
     )
+
+
+# --- CSV exports ----------------------------------------------------------
+
+def export_hourly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined hourly readings plus their UTC timestamp, written as CSV and read back."""
+    cat = Catalog(spark, data_dir)
+    rows = hourly.hourly_join(cat.weather_hourly(), cat.pollution_hourly()).withColumn(
+        "datetime", F.timestamp_seconds(F.col("dt"))
+    )
+    return csv_io.round_trip(rows, work_path(spark, "hourly-csv"))
+
+
+def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily index rows written as CSV and read back."""
+    return csv_io.round_trip(_daily(Catalog(spark, data_dir)), work_path(spark, "daily-csv"))

@@ -354,6 +354,48 @@ SELECT * EXCLUDE (is_new) FROM f WHERE is_new"""
 STREAM_DAILY_FEATURES = f"""WITH {DAILY_CTE}
 SELECT station_id, date, {_D}, {_ROW_LAGS}, CAST(month(date) AS BIGINT) AS month FROM d"""
 
+EXPORT_HOURLY_CSV = f"WITH {HOURLY_CTE} SELECT *, make_timestamp(dt * 1000000) AS datetime FROM h"
+
+_FILL_M = ", ".join(
+    f"coalesce({c}, last({c} IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
+    f"first({c} IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS {c}"
+    for c in _M.split(", ")
+)
+
+
+def _forecast_sql(table: str, fields, as_of: str) -> str:
+    return f"""SELECT * FROM ({_payload_sql(table, 'forecast', fields)}) x WHERE response_id IN (
+  SELECT response_id FROM (SELECT station_id, response_id, row_number() OVER (PARTITION BY station_id
+     ORDER BY fetched_at DESC, response_id DESC) AS rn FROM ({_bad_sql(table, 'f', fields)}) b
+     JOIN {table} USING (response_id, station_id, kind)
+     WHERE b.reason IS NULL AND kind = 'forecast' AND fetched_at <= TIMESTAMPTZ '{as_of}+00') WHERE rn = 1)"""
+
+
+FORECAST_INPUTS = f"""WITH
+fw AS ({_forecast_sql('weather_responses', _WEATHER_FIELDS, '2025-10-26 12:00:00')}),
+fp AS ({_forecast_sql('pollution_responses', _POLLUTION_FIELDS, '2025-10-26 12:00:00')}),
+wd AS (SELECT station_id, CAST(DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER) AS DATE) AS date,
+              avg(temp) AS temp, avg(humidity) AS humidity, avg(wind_speed) AS wind_speed FROM fw GROUP BY 1, 2),
+pd AS (SELECT station_id, CAST(DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER) AS DATE) AS date,
+              avg(aqi) AS aqi, avg(co) AS co, avg(no2) AS no2, avg(o3) AS o3, avg(so2) AS so2, avg(pm2_5) AS pm2_5,
+              avg(pm10) AS pm10, avg(nh3) AS nh3 FROM fp GROUP BY 1, 2),
+j AS (SELECT * FROM wd JOIN pd USING (station_id, date))
+SELECT station_id, date, {_FILL_M}, CAST(NULL AS DOUBLE) AS us_aqi FROM j"""
+
+TODAY_ESTIMATE = f"""WITH {HOURLY_CTE.replace('FROM weather_hourly', 'FROM weather_hourly WHERE dt BETWEEN 1761436800 AND 1761480000').replace('FROM pollution_hourly', 'FROM pollution_hourly WHERE dt BETWEEN 1761436800 AND 1761480000')},
+m AS (SELECT station_id, DATE '2025-10-26' AS date, avg(temp) AS temp, avg(humidity) AS humidity,
+             avg(wind_speed) AS wind_speed, avg(aqi) AS aqi, avg(co) AS co, avg(no2) AS no2, avg(o3) AS o3,
+             avg(so2) AS so2, avg(pm2_5) AS pm2_5, avg(pm10) AS pm10, avg(nh3) AS nh3 FROM h GROUP BY 1),
+d AS (SELECT station_id, date, {_M}, {_US_AQI} AS us_aqi, false AS estimated FROM m),
+{CURRENT_CTE},
+fb AS (SELECT station_id, DATE '2025-10-26' AS date, {_D}, true AS estimated FROM cur
+       WHERE COLUMNS(*) IS NOT NULL AND date > DATE '2025-10-16' AND date < DATE '2025-10-26'
+       QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY date DESC) = 1)
+SELECT * FROM d UNION ALL SELECT * FROM fb WHERE station_id NOT IN (SELECT station_id FROM d)"""
+
+MODEL_LOAD_LATEST = """SELECT name, version, path, metrics['mse'] AS mse, metrics['r2'] AS r2, features FROM model_versions
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY version DESC) = 1"""
+
 REFERENCE_SQL: dict[str, str] = {
     "hourly_join": HOURLY_JOIN,
     "daily_aqi": DAILY_AQI,
@@ -395,4 +437,9 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_feature_update": DAILY_FEATURE_UPDATE,
     "feature_catchup": FEATURE_CATCHUP,
     "stream_daily_features": STREAM_DAILY_FEATURES,
+    "export_hourly_csv": EXPORT_HOURLY_CSV,
+    "export_daily_csv": DAILY_AQI,
+    "forecast_inputs": FORECAST_INPUTS,
+    "today_estimate": TODAY_ESTIMATE,
+    "model_load_latest": MODEL_LOAD_LATEST,
 }
