@@ -7,6 +7,8 @@ well a model recovers the same-day index formula, not multi-day skill.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +21,23 @@ from airshed.sources.registry import ModelRegistry
 MODEL_NAMES = ["linear", "random_forest", "gradient_boosting", "deep_boosting", "mlp"]
 
 
+# Rows per task for the iterative fits: enough to keep every task busy, few enough tasks that
+# per-iteration scheduling does not dominate on small tables.
+ROWS_PER_TASK = 50_000
+
+
+def right_sized(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Persists ``df`` and narrows it to about one partition per ``rows_per_task`` rows."""
+    df = df.persist()
+    n = df.count()
+    target = max(1, math.ceil(n / rows_per_task))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+
+
 def split_rows(current: DataFrame) -> DataFrame:
     """Complete current rows with ``position`` and ``is_test``, persisted for the iterative fits."""
     rows = complete_rows(current).select(KEY, "date", *MODEL_FEATURES, LABEL)
-    return chronological_split(rows).persist()
+    return right_sized(chronological_split(rows))
 
 
 def fit(kind: str, train: DataFrame):
