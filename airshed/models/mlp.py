@@ -2,8 +2,8 @@
 
 Each pass over the training rows is one Spark job: every partition computes
 the summed squared-loss gradient of its rows with NumPy (``mapInPandas``),
-only the per-partition gradient sums come back to the driver, and the driver
-takes the Adam step. Weights travel to the tasks with each job; their size is
+the per-partition sums are combined on the executors with a tree reduction,
+one gradient vector reaches the driver, and the driver takes the Adam step. Weights travel to the tasks with each job; their size is
 fixed by the layer sizes, not by the data. Inputs are used unscaled.
 
 Defaults mirror a common library regressor: hidden layers 128, 64, 32, Adam
@@ -142,9 +142,11 @@ def fit_mlp(train: DataFrame, spec: MLPSpec | None = None, features: list[str] =
             if acc is not None:
                 yield pd.DataFrame({"loss": [loss], "grad": [acc.tolist()]})
 
-        parts = rows.mapInPandas(grads, "loss double, grad array<double>").collect()
-        total_loss = sum(r["loss"] for r in parts) / n
-        flat = np.sum([np.asarray(r["grad"]) for r in parts], axis=0) / n
+        sums = rows.mapInPandas(grads, "loss double, grad array<double>").rdd.map(
+            lambda r: (r["loss"], np.asarray(r["grad"], dtype=np.float64))
+        ).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=2)
+        total_loss = sums[0] / n
+        flat = sums[1] / n
         g = _unflatten(flat, params)
         for i in range(0, len(params), 2):
             g[i] = g[i] + spec.alpha * params[i] / n

@@ -1,65 +1,73 @@
 """Per-station statistics of the daily series.
 
 Correlations are pairwise complete: each pair uses the days where both
-columns are present. All 78 distinct pairs of one station come from a single
-grouped aggregate (``regr_sxx``, ``regr_syy``, ``regr_sxy`` only see rows where
+columns are present. The 78 distinct pairs come from one aggregate keyed by
+station and pair (``regr_sxx``, ``regr_syy``, ``regr_sxy`` only see rows where
 both arguments are non-null), which combines map-side before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import index_band
 from airshed.schema import DAILY_COLUMNS, KEY
 
 
+def _pair_sums(daily: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Per station and pair: regr_sxx, regr_syy, regr_sxy over the rows where both are present.
+
+    Each daily row is spread into one narrow row per pair and aggregated by
+    (station, pair); the spread happens in the same stage as the partial
+    aggregate, so only per-pair sums cross the shuffle.
+    """
+    parts = F.array(
+        *[
+            F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(x).cast("double").alias("vx"),
+                     F.col(y).cast("double").alias("vy"))
+            for x, y in pairs
+        ]
+    )
+    return (
+        daily.select(KEY, F.inline(parts))
+        .groupBy(KEY, "x", "y")
+        .agg(
+            F.regr_sxx("vy", "vx").alias("sxx"),
+            F.regr_syy("vy", "vx").alias("syy"),
+            F.regr_sxy("vy", "vx").alias("sxy"),
+        )
+    )
+
+
+def _pearson() -> Column:
+    sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
+    defined = (sxx > 0) & (syy > 0)
+    r = F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(sxy / F.sqrt(sxx * syy))
+    # Clamp rounding overshoot so |r| <= 1.
+    r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    return F.when(defined, r)
+
+
 def correlation_matrix(daily: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair (x, y), both directions and the diagonal.
 
     r is null with fewer than 2 complete pairs or zero variance; the diagonal
-    is exactly 1 where defined.
+    is exactly 1 where defined, and r(x, y) = r(y, x) exactly.
     """
     columns = columns or DAILY_COLUMNS
-    aggs = []
-    pairs = []
-    for i, x in enumerate(columns):
-        for j, y in enumerate(columns):
-            if j < i:
-                continue
-            tag = f"{i}_{j}"
-            aggs += [
-                F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx_{tag}"),
-                F.regr_syy(F.col(y), F.col(x)).alias(f"syy_{tag}"),
-                F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy_{tag}"),
-            ]
-            pairs.append((x, y, tag))
-    sums = daily.groupBy(KEY).agg(*aggs)
-    entries = []
-    for x, y, tag in pairs:
-        sxx, syy, sxy = F.col(f"sxx_{tag}"), F.col(f"syy_{tag}"), F.col(f"sxy_{tag}")
-        defined = (sxx > 0) & (syy > 0)
-        if x == y:
-            r = F.when(defined, F.lit(1.0))
-        else:
-            r = F.when(defined, sxy / F.sqrt(sxx * syy))
-        # Clamp rounding overshoot so |r| <= 1.
-        r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("r")))
-        if x != y:
-            entries.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), r.alias("r")))
-    return sums.select(KEY, F.inline(F.array(*entries)))
+    pairs = [(x, y) for i, x in enumerate(columns) for j, y in enumerate(columns) if j >= i]
+    sums = _pair_sums(daily, pairs).withColumn("r", _pearson())
+    mirrored = sums.filter(F.col("x") != F.col("y")).select(KEY, F.col("y").alias("x"), F.col("x").alias("y"), "r")
+    return sums.select(KEY, "x", "y", "r").unionByName(mirrored)
 
 
 def target_correlations(daily: DataFrame, target: str = "us_aqi", columns: list[str] | None = None) -> DataFrame:
     """Each column's r with the target, ranked ascending, null last, ties by name."""
     columns = columns or DAILY_COLUMNS
-    corr = correlation_matrix(daily, columns).filter(F.col("y") == target)
-    w = Window.partitionBy(KEY).orderBy(F.asc_nulls_last("r"), F.col("x"))
-    return corr.select(KEY, F.col("x").alias("column_name"), "r").withColumn(
-        "rank", F.row_number().over(Window.partitionBy(KEY).orderBy(F.asc_nulls_last("r"), F.col("column_name")))
-    )
+    corr = _pair_sums(daily, [(c, target) for c in columns]).withColumn("r", _pearson())
+    w = Window.partitionBy(KEY).orderBy(F.asc_nulls_last("r"), F.col("column_name"))
+    return corr.select(KEY, F.col("x").alias("column_name"), "r").withColumn("rank", F.row_number().over(w))
 
 
 def autocorrelation(daily: DataFrame, column: str = "us_aqi", max_lag: int = 14) -> DataFrame:
