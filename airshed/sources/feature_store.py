@@ -109,6 +109,10 @@ class FeatureStore:
         if not dates:
             return incoming.select(*FEATURE_ROW_COLUMNS)
         touched = self.stored().filter(F.col("date").isin(dates))
+        if touched.isEmpty():
+            # Nothing stored on these dates: the incoming rows are the new partitions.
+            self._write(incoming, self.path, "overwrite", dynamic=True)
+            return incoming.select(*FEATURE_ROW_COLUMNS)
         current = current_features(touched).select(*FEATURE_ROW_COLUMNS)
         same = F.lit(True)
         for c in FEATURE_ROW_COLUMNS:
