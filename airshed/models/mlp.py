@@ -3,8 +3,9 @@
 Each pass over the training rows is one Spark job: every partition computes
 the summed squared-loss gradient of its rows with NumPy (``mapInPandas``),
 the per-partition sums are combined on the executors with a tree reduction,
-one gradient vector reaches the driver, and the driver takes the Adam step. Weights travel to the tasks with each job; their size is
-fixed by the layer sizes, not by the data. Inputs are used unscaled.
+one gradient vector reaches the driver, and the driver takes the Adam step.
+Weights travel to the tasks with each job; their size is fixed by the layer
+sizes, not by the data. Inputs are used unscaled.
 
 Defaults mirror a common library regressor: hidden layers 128, 64, 32, Adam
 with learning rate 0.001, L2 penalty 0.0001, Glorot-uniform initialisation
