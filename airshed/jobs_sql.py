@@ -393,6 +393,34 @@ fb AS (SELECT station_id, DATE '2025-10-26' AS date, {_D}, true AS estimated FRO
        QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY date DESC) = 1)
 SELECT * FROM d UNION ALL SELECT * FROM fb WHERE station_id NOT IN (SELECT station_id FROM d)"""
 
+FEATURE_TABLE_CURRENT = f"""WITH {CURRENT_CTE} SELECT * FROM cur"""
+
+LATEST_FEATURE_ROW = f"""WITH {CURRENT_CTE}
+SELECT * FROM cur QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY date DESC) = 1"""
+
+# Straight-line fill over row positions: the nearest non-null value before and after each row, with
+# their positions; after the last non-null the last value is carried, before the first it stays null.
+_INTERP = ", ".join(
+    f"""CASE WHEN {c} IS NOT NULL THEN {c}
+         WHEN prev_{c} IS NULL THEN NULL
+         WHEN next_{c} IS NULL THEN prev_{c}
+         ELSE prev_{c} + (next_{c} - prev_{c}) * (pos - prev_pos_{c}) / (next_pos_{c} - prev_pos_{c}) END AS {c}"""
+    for c in _D.split(", ")
+)
+_INTERP_EDGES = ", ".join(
+    f"last({c} IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prev_{c}, "
+    f"last(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY pos "
+    f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prev_pos_{c}, "
+    f"first({c} IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_{c}, "
+    f"first(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY pos "
+    f"ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_pos_{c}"
+    for c in _D.split(", ")
+)
+LINEAR_INTERPOLATE = f"""WITH {DAILY_CTE},
+n AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY date) AS pos FROM d),
+e AS (SELECT *, {_INTERP_EDGES} FROM n)
+SELECT station_id, date, {_INTERP} FROM e"""
+
 MODEL_LOAD_LATEST = """SELECT name, version, path, metrics['mse'] AS mse, metrics['r2'] AS r2, features FROM model_versions
 QUALIFY row_number() OVER (PARTITION BY name ORDER BY version DESC) = 1"""
 
@@ -442,4 +470,7 @@ REFERENCE_SQL: dict[str, str] = {
     "forecast_inputs": FORECAST_INPUTS,
     "today_estimate": TODAY_ESTIMATE,
     "model_load_latest": MODEL_LOAD_LATEST,
+    "feature_table_current": FEATURE_TABLE_CURRENT,
+    "latest_feature_row": LATEST_FEATURE_ROW,
+    "linear_interpolate": LINEAR_INTERPOLATE,
 }
