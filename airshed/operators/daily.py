@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.aqi import RATED_POLLUTANTS, band_number, sub_index, us_aqi
 from airshed.functions.dates import epoch_to_date
-from airshed.operators.hourly import hourly_join
-from airshed.schema import DAILY_COLUMNS, KEY, MEASURES
+from airshed.schema import DAILY_COLUMNS, KEY, MEASURES, POLLUTION_MEASURES, WEATHER_MEASURES
 
 DAILY_ROW_COLUMNS = [KEY, "date"] + DAILY_COLUMNS
 
@@ -33,13 +32,45 @@ def with_us_aqi(daily: DataFrame) -> DataFrame:
     return daily.withColumn("us_aqi", us_aqi())
 
 
-def daily_aqi_from_hourly(hourly: DataFrame) -> DataFrame:
-    return with_us_aqi(daily_means(hourly)).select(*DAILY_ROW_COLUMNS)
+def _per_second_sums(df: DataFrame, measures: list[str], rows: str) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias(rows)]
+    for c in measures:
+        aggs += [F.sum(c).alias(f"s_{c}"), F.count(c).alias(f"k_{c}")]
+    return df.groupBy(KEY, "dt").agg(*aggs)
+
+
+def _weighted_mean(c: str, weight: str):
+    num = F.sum(F.col(f"s_{c}") * F.col(weight))
+    den = F.sum(F.col(f"k_{c}") * F.col(weight))
+    return F.when(den > 0, num / den).alias(c)
+
+
+def daily_pair_means(weather: DataFrame, pollution: DataFrame) -> DataFrame:
+    """Daily means over every weather x pollution pair at one second, without building the pairs.
+
+    With ``a`` weather and ``b`` pollution rows at one second, each weather value
+    appears in ``b`` pairs and each pollution value in ``a``. Both feeds are
+    first summed to one row per ``(station_id, dt)`` (combined map-side), the two
+    summaries join one-to-one on the same hash partitioning, and each daily mean
+    is a weighted ratio. A second delivered many times therefore costs one row in
+    the join instead of ``a*b``. Unmatched seconds drop out, as in the pair join.
+    """
+    w = _per_second_sums(weather, WEATHER_MEASURES, "w_rows")
+    p = _per_second_sums(pollution, POLLUTION_MEASURES, "p_rows")
+    return (
+        w.join(p, [KEY, "dt"], "inner")
+        .withColumn("date", epoch_to_date(F.col("dt")))
+        .groupBy(KEY, "date")
+        .agg(
+            *[_weighted_mean(c, "p_rows") for c in WEATHER_MEASURES],
+            *[_weighted_mean(c, "w_rows") for c in POLLUTION_MEASURES],
+        )
+    )
 
 
 def daily_aqi(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     """One row per station and UTC day with at least one joined pair: 11 means and ``us_aqi``."""
-    return daily_aqi_from_hourly(hourly_join(weather, pollution))
+    return with_us_aqi(daily_pair_means(weather, pollution)).select(*DAILY_ROW_COLUMNS)
 
 
 def _sub_index_parts():

@@ -83,6 +83,28 @@ def test_repeated_second_multiplies_pairs(spark):
     assert hourly_join(w, p).count() == 4
 
 
+def test_pair_means_equal_means_over_materialised_pairs(spark):
+    # Made-up feeds: a second repeated 3 x 2 times, nulls in some copies, an unmatched second
+    # and a day with only null temperatures.
+    w, p = _feeds(
+        spark,
+        [(1, 0, 10.0, None, 1.0), (1, 0, 20.0, 5.0, None), (1, 0, None, 7.0, 3.0), (1, 3600, 4.0, 1.0, 1.0),
+         (1, 7200, 9.0, 9.0, 9.0), (2, 90000, None, 2.0, 2.0), (2, 90000, None, 4.0, 2.0)],
+        [(1, 0, 1.0, 100.0, 10.0, 0.05, 2.0, 15.0, 30.0, 1.0), (1, 0, None, 300.0, None, 0.02, 4.0, None, 60.0, 3.0),
+         (1, 3600, 3.0, 200.0, 20.0, 0.04, 1.0, 30.0, 90.0, None), (2, 90000, 2.0, 50.0, 5.0, 0.01, 1.0, 5.0, 10.0, 1.0)],
+    )
+    got = {r["station_id"]: r.asDict() for r in daily_aqi(w, p).collect()}
+    brute = {r["station_id"]: r.asDict() for r in daily_means(hourly_join(w, p)).collect()}
+    assert got.keys() == brute.keys() == {1, 2}
+    for k in got:
+        for c in MEASURES:
+            if brute[k][c] is None:
+                assert got[k][c] is None, (k, c)
+            else:
+                assert got[k][c] == pytest.approx(brute[k][c], rel=1e-12), (k, c)
+    assert got[2]["temp"] is None
+
+
 def _series(spark, values, days=None, column="us_aqi"):
     days = days or list(range(1, len(values) + 1))
     rows = [(1, dt.date(2024, 1, d), v) for d, v in zip(days, values)]
