@@ -77,7 +77,9 @@ class FeatureStore:
         return rows.withColumn("_guard", guard).filter(F.col("_guard").isNull()).drop("_guard")
 
     def _write(self, df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
-        writer = df.select(*STORED_COLUMNS).repartition("date").write.mode(mode).partitionBy("date")
+        # Rebalance on date: adaptive execution splits a date holding many rows across tasks and
+        # packs small dates together, so a hot day never lands in one writer.
+        writer = df.select(*STORED_COLUMNS).hint("rebalance", "date").write.mode(mode).partitionBy("date")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
