@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.dates import day_bounds
+from airshed.functions.dates import day_bounds, day_start_epoch
 from airshed.operators import daily as daily_ops
 from airshed.operators import features as feat
 from airshed.operators import fills, hourly, lags, series, stats
@@ -176,7 +176,14 @@ def aqi_band_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_stations(spark: SparkSession, data_dir: str, first_day="2025-01-01", last_day="2025-03-31",
                    k: int = 10) -> DataFrame:
-    return stats.worst_stations(_daily(Catalog(spark, data_dir)), first_day, last_day, k)
+    # Only readings of the range's UTC days can reach its daily rows; slicing by dt first lets the
+    # Parquet scans skip everything else.
+    cat = Catalog(spark, data_dir)
+    lo, hi = day_start_epoch(first_day), day_bounds(last_day)[1]
+    daily = daily_ops.daily_aqi(
+        hourly.day_slice(cat.weather_hourly(), lo, hi), hourly.day_slice(cat.pollution_hourly(), lo, hi)
+    )
+    return stats.worst_stations(daily, first_day, last_day, k)
 
 
 # --- stored feature table -------------------------------------------------
