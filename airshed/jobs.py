@@ -49,6 +49,12 @@ def station_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.station_daily_coverage(cat.weather_hourly(), cat.pollution_hourly())
 
 
+def station_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly feed health per station: coverage of each feed, pairing and repeated deliveries."""
+    cat = Catalog(spark, data_dir)
+    return hourly.station_month_health(cat.weather_hourly(), cat.pollution_hourly())
+
+
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     # Raw tables: a NaN copy and a null copy are different versions.
     cat = Catalog(spark, data_dir)

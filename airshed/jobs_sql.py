@@ -192,6 +192,20 @@ SELECT station_id, CAST(DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER) A
        CAST(sum(wn * pn) AS BIGINT) AS joined_pairs
 FROM k GROUP BY 1, 2"""
 
+STATION_HEALTH_REPORT = """WITH
+wc AS (SELECT station_id, dt, count(*) AS c FROM weather_hourly GROUP BY 1, 2),
+pc AS (SELECT station_id, dt, count(*) AS c FROM pollution_hourly GROUP BY 1, 2),
+k AS (SELECT coalesce(wc.station_id, pc.station_id) AS station_id, coalesce(wc.dt, pc.dt) AS dt, wc.c AS wn, pc.c AS pn
+      FROM wc FULL OUTER JOIN pc ON wc.station_id = pc.station_id AND wc.dt = pc.dt),
+d AS (SELECT *, CAST(DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER) AS DATE) AS date FROM k)
+SELECT station_id, CAST(date_trunc('month', date) AS DATE) AS month,
+       count(wn) AS weather_seconds, count(pn) AS pollution_seconds,
+       count(*) FILTER (WHERE wn IS NOT NULL AND pn IS NOT NULL) AS paired_seconds,
+       (count(*) FILTER (WHERE wn IS NOT NULL AND pn IS NOT NULL)) / count(*) AS paired_share,
+       CAST(count(*) FILTER (WHERE wn > 1) + count(*) FILTER (WHERE pn > 1) AS BIGINT) AS repeated_seconds,
+       count(DISTINCT date) FILTER (WHERE wn IS NOT NULL AND pn IS NOT NULL) AS paired_days
+FROM d GROUP BY 1, 2"""
+
 UNMATCHED_HOURS = """
 SELECT 'weather' AS feed, station_id, dt, count(*) AS rows FROM weather_hourly w
 WHERE NOT EXISTS (SELECT 1 FROM pollution_hourly p WHERE p.station_id = w.station_id AND p.dt = w.dt) GROUP BY 1, 2, 3
@@ -444,6 +458,7 @@ REFERENCE_SQL: dict[str, str] = {
     "target_correlations": TARGET_CORRELATIONS,
     "autocorrelation": AUTOCORRELATION,
     "station_daily_coverage": STATION_DAILY_COVERAGE,
+    "station_health_report": STATION_HEALTH_REPORT,
     "unmatched_hours": UNMATCHED_HOURS,
     "unknown_station_readings": UNKNOWN_STATION_READINGS,
     "duplicate_readings": DUPLICATE_READINGS,

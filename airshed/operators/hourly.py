@@ -58,6 +58,51 @@ def station_daily_coverage(weather: DataFrame, pollution: DataFrame) -> DataFram
     )
 
 
+def station_month_health(weather: DataFrame, pollution: DataFrame) -> DataFrame:
+    """Per station and calendar month (first day of the month, UTC): how well the two feeds line up.
+
+    ``weather_seconds`` / ``pollution_seconds`` count distinct reading seconds of each feed,
+    ``paired_seconds`` those present in both, ``paired_share`` their share of all seconds either
+    feed reported, ``repeated_seconds`` the (feed, second) keys delivered more than once, and
+    ``paired_days`` the UTC days with at least one paired second (the days that can get an index).
+    Each feed is first counted per second, then per day, then per month; every step combines
+    map-side, so a second delivered many times stays one row.
+    """
+    wc = _per_second_counts(weather, "wc")
+    pc = _per_second_counts(pollution, "pc")
+    paired = F.col("wc").isNotNull() & F.col("pc").isNotNull()
+    repeats = F.when(F.col("wc") > 1, 1).otherwise(0) + F.when(F.col("pc") > 1, 1).otherwise(0)
+    per_day = (
+        wc.join(pc, [KEY, "dt"], "full_outer")
+        .withColumn("date", epoch_to_date(F.col("dt")))
+        .groupBy(KEY, "date")
+        .agg(
+            F.count("wc").alias("w"),
+            F.count("pc").alias("p"),
+            F.count(F.when(paired, 1)).alias("b"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum(repeats).alias("r"),
+        )
+    )
+    return (
+        per_day.withColumn("month", F.trunc("date", "month"))
+        .groupBy(KEY, "month")
+        .agg(
+            F.sum("w").alias("weather_seconds"),
+            F.sum("p").alias("pollution_seconds"),
+            F.sum("b").alias("paired_seconds"),
+            F.sum("n").alias("_seconds"),
+            F.sum("r").alias("repeated_seconds"),
+            F.count(F.when(F.col("b") > 0, 1)).alias("paired_days"),
+        )
+        .withColumn("paired_share", F.col("paired_seconds") / F.col("_seconds"))
+        .select(
+            KEY, "month", "weather_seconds", "pollution_seconds", "paired_seconds", "paired_share",
+            "repeated_seconds", "paired_days",
+        )
+    )
+
+
 def unmatched_hours(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     """Per feed, the (station, second) keys the other feed lacks, with their row counts."""
     wc = _per_second_counts(weather, "rows")
