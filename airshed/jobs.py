@@ -375,6 +375,14 @@ def forecast_backtest(spark: SparkSession, data_dir: str, registry_root: str, fi
     return forecast.forecast_backtest(_current(cat), model, features, first_anchor, last_anchor)
 
 
+def forecast_skill_by_station(spark: SparkSession, data_dir: str, registry_root: str, first_anchor="2025-09-01",
+                              last_anchor="2025-10-23", name: str = "aqi_model") -> DataFrame:
+    """The replayed forecast's error per station and horizon."""
+    cat = Catalog(spark, data_dir)
+    _, model, features = ModelRegistry(spark, registry_root).load_latest(name)
+    return forecast.forecast_skill_by_station(_current(cat), model, features, first_anchor, last_anchor)
+
+
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapley attribution of each test prediction of the production model to its 42 inputs."""
     return training.shap_values(_current(Catalog(spark, data_dir)), work_path(spark, "shap"))
