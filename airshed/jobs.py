@@ -45,6 +45,7 @@ def hourly_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather rows, pollution rows and joined pairs per station and UTC day, counted without building the pairs."""
     cat = Catalog(spark, data_dir)
     return hourly.station_daily_coverage(cat.weather_hourly(), cat.pollution_hourly())
 
@@ -56,22 +57,26 @@ def station_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, (station, second) keys delivered more than once, with how many distinct versions arrived."""
     # Raw tables: a NaN copy and a null copy are different versions.
     cat = Catalog(spark, data_dir)
     return hourly.duplicate_readings(cat.table("weather_hourly"), cat.table("pollution_hourly"))
 
 
 def unknown_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per feed whose station is missing from the station registry."""
     cat = Catalog(spark, data_dir)
     return hourly.unknown_station_readings(cat.stations(), cat.weather_hourly(), cat.pollution_hourly())
 
 
 def unmatched_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the (station, second) keys the other feed lacks; these hours drop out of the daily index."""
     cat = Catalog(spark, data_dir)
     return hourly.unmatched_hours(cat.weather_hourly(), cat.pollution_hourly())
 
 
 def late_reading_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days whose stored feature row must be rebuilt because readings landed after the daily run."""
     cat = Catalog(spark, data_dir)
     return hourly.late_reading_reruns(cat.weather_hourly(), cat.pollution_hourly())
 
@@ -112,76 +117,93 @@ def daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pollutant_sub_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rated pollutant's daily mean, band number and sub-index per station-day."""
     return daily_ops.pollutant_sub_indices(_daily(Catalog(spark, data_dir)))
 
 
 def dominant_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pollutants whose sub-index sets each station-day's index (ties give a row each)."""
     return daily_ops.dominant_pollutants(_daily(Catalog(spark, data_dir)))
 
 
 def calendar_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily index rows with 1-, 3- and 7-day lags counted in calendar days (null after a missing day)."""
     return lags.with_calendar_lags(_daily(Catalog(spark, data_dir)))
 
 
 def lag_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days where row-counted and calendar-day lags disagree because days are missing."""
     return lags.lag_mismatch(_daily(Catalog(spark, data_dir)))
 
 
 def gap_fill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows with each null carried forward from the last value, then backward from the next one."""
     return fills.fill_forward_backward(_daily(Catalog(spark, data_dir)), DAILY_COLUMNS)
 
 
 def linear_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows with nulls filled on a straight line between neighbouring values, by row position."""
     return fills.linear_interpolate(_daily(Catalog(spark, data_dir)), DAILY_COLUMNS)
 
 
 def trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means of pm2_5 and temperature over each station's previous seven rows, the current row excluded."""
     daily = _daily(Catalog(spark, data_dir)).select(KEY, "date", "pm2_5", "temp")
     out = fills.trailing_mean(daily, {"pm2_5_7_day_avg": "pm2_5", "temp_7_day_avg": "temp"})
     return out.select(KEY, "date", "pm2_5_7_day_avg", "temp_7_day_avg")
 
 
 def ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily index numbered in date order."""
     out = series.ordered_series(_daily(Catalog(spark, data_dir)).select(KEY, "date", "us_aqi"))
     return out.select(KEY, "position", "date", "us_aqi")
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Each station's first ``n`` daily rows."""
     out = series.first_n(_daily(Catalog(spark, data_dir)), n)
     return out.select(KEY, "position", "date", *DAILY_COLUMNS)
 
 
 def last_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each station's last ``n`` daily rows."""
     out = series.last_n(_daily(Catalog(spark, data_dir)), n)
     return out.select(KEY, "position", "date", *DAILY_COLUMNS)
 
 
 def missing_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar days missing inside each station's daily series."""
     return series.missing_days(_daily(Catalog(spark, data_dir)))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of daily measures per station, in long form."""
     return stats.correlation_matrix(_daily(Catalog(spark, data_dir)))
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the daily measures ranked by their correlation with the index."""
     return stats.target_correlations(_daily(Catalog(spark, data_dir)))
 
 
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the daily index autocorrelation at lags 0 to 14 with its 95% band."""
     return stats.autocorrelation(_daily(Catalog(spark, data_dir)))
 
 
 def monthly_aqi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and calendar month: days, days with an index, mean and maximum of the daily index."""
     return stats.monthly_summary(_daily(Catalog(spark, data_dir)))
 
 
 def aqi_band_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the number of days in each index band."""
     return stats.band_days(_daily(Catalog(spark, data_dir)))
 
 
 def worst_stations(spark: SparkSession, data_dir: str, first_day="2025-01-01", last_day="2025-03-31",
                    k: int = 10) -> DataFrame:
+    """The ``k`` stations with the highest mean daily index over an inclusive date range."""
     # Only readings of the range's UTC days can reach its daily rows; slicing by dt first lets the
     # Parquet scans skip everything else.
     cat = Catalog(spark, data_dir)
@@ -199,32 +221,39 @@ def _current(cat: Catalog) -> DataFrame:
 
 
 def feature_table_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table as readers see it: the latest write of each station and date."""
     return _current(Catalog(spark, data_dir))
 
 
 def feature_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(station, date) keys written more than once to the stored feature table."""
     return feat.feature_key_violations(Catalog(spark, data_dir).daily_features())
 
 
 def latest_feature_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's newest current feature row."""
     cur = _current(Catalog(spark, data_dir))
     return series.latest_row(cur).select(*cur.columns)
 
 
 def recent_history(spark: SparkSession, data_dir: str, anchor_day=RUN_DAY, lookback_days: int = 10) -> DataFrame:
+    """Current feature rows in the look-back window before ``anchor_day``."""
     return feat.recent_history(_current(Catalog(spark, data_dir)), anchor_day, lookback_days)
 
 
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: newest stored date, stored rows and complete rows."""
     return feat.history_summary(_current(Catalog(spark, data_dir)))
 
 
 def train_test_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete stored rows numbered in time order per station, the last fifth marked as test rows."""
     rows = feat.complete_rows(_current(Catalog(spark, data_dir)))
     return feat.chronological_split(rows.select(KEY, "date")).select(KEY, "date", "position", "is_test")
 
 
 def stale_stations(spark: SparkSession, data_dir: str, run_day=RUN_DAY) -> DataFrame:
+    """Open stations whose stored features stop short of ``run_day``, with the gap in days."""
     cat = Catalog(spark, data_dir)
     return feat.stale_stations(cat.stations(), cat.daily_features(), run_day)
 
@@ -259,29 +288,35 @@ def ingest_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_pollution_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the usable pollution history responses as hourly readings; unusable ones go to quarantine."""
     cat = Catalog(spark, data_dir)
     return _ingest(spark, cat.pollution_responses(), payloads.POLLUTION, "pollution")
 
 
 def parse_weather_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather forecast readings from each station's landed forecast responses."""
     return payloads.parse_forecasts(Catalog(spark, data_dir).weather_responses(), payloads.WEATHER)
 
 
 def parse_pollution_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pollution forecast readings from each station's landed forecast responses."""
     return payloads.parse_forecasts(Catalog(spark, data_dir).pollution_responses(), payloads.POLLUTION)
 
 
 def bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unusable landed response with the first reason that applies."""
     cat = Catalog(spark, data_dir)
     return payloads.bad_responses(cat.weather_responses(), cat.pollution_responses())
 
 
 def chunked_range_plan(spark: SparkSession, data_dir: str, start: int = backfill_plan.DEFAULT_START,
                        end: int = backfill_plan.DEFAULT_END) -> DataFrame:
+    """Each station's history backfill as 7-day request pieces over an epoch range."""
     return backfill_plan.range_pieces(Catalog(spark, data_dir).stations(), start, end)
 
 
 def backfill_missing_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned history pieces still lacking a usable landed response; a stopped backfill resumes with these."""
     cat = Catalog(spark, data_dir)
     plan = backfill_plan.range_pieces(cat.stations())
     return backfill_plan.missing_pieces(plan, cat.weather_responses())
@@ -324,10 +359,12 @@ fit_mlp = _fit_query("mlp")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout scores of the five candidate regressors on the same time-ordered split."""
     return training.compare_models(_current(Catalog(spark, data_dir)))
 
 
 def model_load_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest registered version of each model."""
     return latest_versions(Catalog(spark, data_dir).model_versions())
 
 
@@ -337,21 +374,25 @@ def retrain(spark: SparkSession, data_dir: str, registry_root: str, name: str =
 
 
 def score_history(spark: SparkSession, data_dir: str, registry_root: str, name: str = "aqi_model") -> DataFrame:
+    """Every complete current feature row scored with the latest registered model."""
     return training.score_rows(_current(Catalog(spark, data_dir)), ModelRegistry(spark, registry_root), name)
 
 
 def station_model_errors(spark: SparkSession, data_dir: str, registry_root: str, name: str = "aqi_model") -> DataFrame:
+    """Per station, how well the latest registered model fits its stored history."""
     return training.station_errors(score_history(spark, data_dir, registry_root, name))
 
 
 # --- serving --------------------------------------------------------------
 
 def today_estimate(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Each station's row for today from the readings so far, else its newest complete stored row re-dated."""
     cat = Catalog(spark, data_dir)
     return forecast.today_estimate(cat.weather_hourly(), cat.pollution_hourly(), _current(cat), as_of)
 
 
 def forecast_inputs(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Daily input rows for the coming days from each station's latest forecast responses."""
     cat = Catalog(spark, data_dir)
     return forecast.forecast_inputs(cat.weather_responses(), cat.pollution_responses(), as_of)
 
