@@ -99,13 +99,17 @@ class FeatureStore:
 
         The incoming rows are staged first, so their dates are known before the
         table is read: only those date partitions are scanned, compared and
-        rewritten.
+        rewritten. The staged copy is checked for repeated keys by an aggregate
+        over its two key columns, so the rows themselves are never shuffled for it.
         """
         stamp = F.lit(written_at).cast("timestamp") if written_at is not None else F.current_timestamp()
         staging = os.path.join(self.path + "._staging", uuid.uuid4().hex[:12])
-        incoming = self._with_key_guard(rows.select(*FEATURE_ROW_COLUMNS)).withColumn("written_at", stamp)
-        incoming.write.mode("overwrite").parquet(staging + "/incoming")
+        rows.select(*FEATURE_ROW_COLUMNS).withColumn("written_at", stamp).write.mode("overwrite").parquet(
+            staging + "/incoming"
+        )
         incoming = self.spark.read.schema(feature_schema()).parquet(staging + "/incoming").select(*STORED_COLUMNS)
+        if not incoming.groupBy(KEY, "date").count().filter(F.col("count") > 1).isEmpty():
+            raise ValueError("feature rows repeat a (station_id, date) key; nothing was written to the table")
         # One value per day of the run: bounded by the run's span, not by the data.
         dates = [r[0] for r in incoming.select("date").distinct().collect()]
         if not dates:

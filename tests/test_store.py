@@ -26,6 +26,22 @@ def test_load_fails_on_repeated_key(spark, tmp_path):
         FeatureStore(spark, str(tmp_path / "t")).load(cat_rows)
 
 
+def test_upsert_fails_on_repeated_key_and_leaves_table(spark, tmp_path):
+    def one_row(station, day, value):
+        df = spark.createDataFrame([(station, day)], "station_id long, date date")
+        for c in FEATURE_ROW_COLUMNS[2:]:
+            df = df.withColumn(c, F.lit(value) if c != "month" else F.lit(1).cast("long"))
+        return df
+
+    store = FeatureStore(spark, str(tmp_path / "t"))
+    store.load(one_row(1, dt.date(2024, 1, 1), 1.0))
+    before = _rows_as_set(store.current())
+    repeated = one_row(1, dt.date(2024, 1, 1), 2.0).unionByName(one_row(1, dt.date(2024, 1, 1), 3.0))
+    with pytest.raises(ValueError):
+        store.upsert(repeated)
+    assert _rows_as_set(store.current()) == before
+
+
 def test_current_takes_latest_write(spark):
     rows = [(1, dt.date(2024, 1, 1), 1.0, dt.datetime(2024, 1, 2)), (1, dt.date(2024, 1, 1), 2.0, dt.datetime(2024, 1, 5)),
             (1, dt.date(2024, 1, 1), 2.0, dt.datetime(2024, 1, 5))]
