@@ -1,7 +1,11 @@
 """Gap filling and smoothing over each station's daily rows (rows, not days).
 
-Every column is filled separately; no dates are added. One window
-specification per operator keeps the plan to one shuffle and one sort.
+Every column is filled separately; no dates are added. All windows of an
+operator share the station partitioning, so the plan shuffles once. Every frame
+is either running (start to current row) or the whole partition, which Spark
+evaluates in one pass; a "current row to end" frame would be recomputed for
+every row, quadratic in the length of a station's series, so the next non-null
+value is read from a running frame over the dates in descending order instead.
 """
 
 from __future__ import annotations
@@ -16,15 +20,21 @@ def _w(keys):
     return Window.partitionBy(*keys).orderBy("date")
 
 
+def _w_desc(keys):
+    return Window.partitionBy(*keys).orderBy(F.col("date").desc())
+
+
 def fill_forward_backward(df: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
     """A null takes the latest earlier non-null value, else the earliest later one."""
     keys = keys or [KEY]
     before = _w(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = _w(keys).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Only nulls before a station's first value reach the backward fill, and for them the
+    # earliest later value is the series' first value.
+    whole = _w(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.withColumns(
         {
             c: F.coalesce(F.col(c), F.last(F.col(c), ignorenulls=True).over(before),
-                          F.first(F.col(c), ignorenulls=True).over(after))
+                          F.first(F.col(c), ignorenulls=True).over(whole))
             for c in columns
         }
     )
@@ -38,14 +48,14 @@ def linear_interpolate(df: DataFrame, columns: list[str], keys: list[str] | None
     keys = keys or [KEY]
     w = _w(keys)
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    after = _w_desc(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pos = F.col("_pos")
     staged = df.withColumn("_pos", F.row_number().over(w))
     prev_next = {}
     for c in columns:
         point = F.when(F.col(c).isNotNull(), F.struct(pos.alias("i"), F.col(c).alias("v")))
         prev_next[f"_prev_{c}"] = F.last(point, ignorenulls=True).over(before)
-        prev_next[f"_next_{c}"] = F.first(point, ignorenulls=True).over(after)
+        prev_next[f"_next_{c}"] = F.last(point, ignorenulls=True).over(after)
     staged = staged.withColumns(prev_next)
     filled = {}
     for c in columns:
