@@ -438,7 +438,7 @@ SELECT station_id, date, {_INTERP} FROM e"""
 MODEL_LOAD_LATEST = """SELECT name, version, path, metrics['mse'] AS mse, metrics['r2'] AS r2, features FROM model_versions
 QUALIFY row_number() OVER (PARTITION BY name ORDER BY version DESC) = 1"""
 
-REFERENCE_SQL: dict[str, str] = {
+DUCKDB_STATEMENTS: dict[str, str] = {
     "hourly_join": HOURLY_JOIN,
     "daily_aqi": DAILY_AQI,
     "pollutant_sub_index": POLLUTANT_SUB_INDEX,

@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 
 from airshed import jobs
-from airshed.jobs_sql import REFERENCE_SQL
+from airshed.jobs_sql import DUCKDB_STATEMENTS
 from oracle import compare, duck
 
 # Jobs that need a writable feature table are checked against their statements elsewhere.
 STORE_JOBS = {"daily_feature_update", "feature_catchup"}
-NAMES = sorted(n for n in REFERENCE_SQL if n not in STORE_JOBS)
+NAMES = sorted(n for n in DUCKDB_STATEMENTS if n not in STORE_JOBS)
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,7 @@ def con(sf001):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert compare(df, con, REFERENCE_SQL[name]) is None
+    assert compare(df, con, DUCKDB_STATEMENTS[name]) is None
 
 
 def test_store_jobs_match_sql(spark, sf001, con, tmp_path):
@@ -32,4 +32,4 @@ def test_store_jobs_match_sql(spark, sf001, con, tmp_path):
         path = str(tmp_path / name)
         FeatureStore(spark, path).import_stored(Catalog(spark, sf001).daily_features())
         df = getattr(jobs, name)(spark, sf001, path)
-        assert compare(df, con, REFERENCE_SQL[name]) is None, name
+        assert compare(df, con, DUCKDB_STATEMENTS[name]) is None, name
