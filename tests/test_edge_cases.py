@@ -14,7 +14,7 @@ from airshed.functions.aqi import sub_index, us_aqi
 from airshed.operators.daily import daily_aqi, daily_means
 from airshed.operators.features import chronological_split, holdout_size
 from airshed.operators.fills import fill_forward_backward, linear_interpolate, trailing_mean
-from airshed.operators.hourly import hourly_join
+from airshed.operators.hourly import hourly_join, station_month_health
 from airshed.operators.lags import with_calendar_lags, with_row_lags
 from airshed.operators.stats import autocorrelation, correlation_matrix
 from airshed.plans.training import regression_metrics
@@ -105,6 +105,22 @@ def test_pair_means_equal_means_over_materialised_pairs(spark):
     assert got[2]["temp"] is None
 
 
+def test_station_month_health_by_hand(spark):
+    # Made-up feeds: station 1 has a second delivered twice by weather and paired once, one
+    # weather-only and one pollution-only second; station 2 reports weather only, in February.
+    one = (1.0, 1.0, 1.0)
+    w, p = _feeds(
+        spark,
+        [(1, 0, *one), (1, 0, *one), (1, 3600, *one), (2, 86400 * 40, *one)],
+        [(1, 0, *([1.0] * 8)), (1, 7200, *([1.0] * 8))],
+    )
+    got = {r["station_id"]: r.asDict() for r in station_month_health(w, p).collect()}
+    assert got[1] == dict(station_id=1, month=dt.date(1970, 1, 1), weather_seconds=2, pollution_seconds=2,
+                          paired_seconds=1, paired_share=pytest.approx(1 / 3), repeated_seconds=1, paired_days=1)
+    assert got[2] == dict(station_id=2, month=dt.date(1970, 2, 1), weather_seconds=1, pollution_seconds=0,
+                          paired_seconds=0, paired_share=0.0, repeated_seconds=0, paired_days=0)
+
+
 def _series(spark, values, days=None, column="us_aqi"):
     days = days or list(range(1, len(values) + 1))
     rows = [(1, dt.date(2024, 1, d), v) for d, v in zip(days, values)]
