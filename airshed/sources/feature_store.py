@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,9 +72,18 @@ class FeatureStore:
 
     @staticmethod
     def _with_key_guard(rows: DataFrame) -> DataFrame:
-        copies = F.count(F.lit(1)).over(Window.partitionBy(KEY, "date"))
-        guard = F.when(copies > 1, F.raise_error(F.lit("feature rows repeat a (station_id, date) key")))
-        return rows.withColumn("_guard", guard).filter(F.col("_guard").isNull()).drop("_guard")
+        """``rows`` unchanged, failing the job if a (station_id, date) repeats.
+
+        One aggregate per key: with a single copy its values are the row itself,
+        and copies of a repeated key combine map-side before the job fails, so
+        no sort of the rows is needed and a hot key never lands whole in a task.
+        """
+        others = [c for c in rows.columns if c not in (KEY, "date")]
+        per_key = rows.groupBy(KEY, "date").agg(
+            F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]
+        )
+        guard = F.when(F.col("_copies") > 1, F.raise_error(F.lit("feature rows repeat a (station_id, date) key")))
+        return per_key.withColumn("_guard", guard).filter(F.col("_guard").isNull()).select(*rows.columns)
 
     def _write(self, df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
         # Rebalance on date: adaptive execution splits a date holding many rows across tasks and
