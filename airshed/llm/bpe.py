@@ -201,7 +201,7 @@ class BytePairTokenizer:
                         tree[node] = min(tree[2 * node], tree[2 * node + 1])
         return np.array([t for t in tokens if t >= 0], "<u4").tobytes()
 
-    def merge(self, pieces: Iterable[str]) -> dict[str, bytes]:
+    def merge(self, pieces: Iterable[str], special: bool = True) -> dict[str, bytes]:
         """Packed token ids of each piece."""
         pieces = sorted(pieces, key=len)
         raws = [piece.encode() for piece in pieces]
@@ -218,7 +218,8 @@ class BytePairTokenizer:
                 found.update(zip(map(pieces.__getitem__, some.tolist()), [packed[a:b] for a, b in zip(ends, ends[1:])]))
             width *= 2
         found.update((pieces[at], self._merge_long(raws[at])) for at in np.flatnonzero(lengths > LONG).tolist())
-        found.update((token, np.array([number], "<u4").tobytes()) for token, number in self.special.items() if token in found)
+        if special:
+            found.update((token, np.array([number], "<u4").tobytes()) for token, number in self.special.items() if token in found)
         return found
 
     def _split(self, text: str) -> list[str]:
@@ -228,21 +229,22 @@ class BytePairTokenizer:
         parts = re.split(f"({'|'.join(map(re.escape, tokens))})", text)
         return [x for part in parts for x in ([part] if part in self.special else _split_plain(part))]
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Packed token ids of each text."""
-        known = _known.setdefault((self.size, len(self.keys), int(self.keys.sum()), int((self.keys * self.ranks).sum())), {})
+    def encode(self, texts: Iterable[str | None], special: bool = True) -> list[bytes]:
+        """Packed token ids of each text. Without ``special``, special tokens in a text are ordinary text."""
+        split = self._split if special else _split_plain
+        known = _known.setdefault((special, self.size, len(self.keys), int(self.keys.sum()), int((self.keys * self.ranks).sum())), {})
         found, group, characters = [], [], 0
 
         def finish() -> None:
             pieces = set().union(*group)
             if len(known) + len(pieces) > REMEMBERED:
                 known.clear()
-            known.update(self.merge(pieces - known.keys()))
+            known.update(self.merge(pieces - known.keys(), special))
             found.extend(b"".join(map(known.__getitem__, of)) for of in group)
             group.clear()
 
         for text in texts:
-            group.append(self._split(text or ""))
+            group.append(split(text or ""))
             characters += len(text or "")
             if characters >= GROUP:
                 finish()
@@ -255,12 +257,12 @@ class BytePairTokenizer:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def encoded(text: Column | str, tokenizer: BytePairTokenizer) -> Column:
+def encoded(text: Column | str, tokenizer: BytePairTokenizer, special: bool = True) -> Column:
     """Binary column of a text column's packed token ids."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(tokenizer.encode(x.as_py() for x in texts), pa.binary())
+        return pa.array(tokenizer.encode((x.as_py() for x in texts), special), pa.binary())
 
     return encode(text)
 

@@ -7,7 +7,8 @@ import numpy as np
 
 def fit(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None, ridge: float = 1.0) -> np.ndarray:
     """Coefficients, the constant last, by Newton steps. ``labels`` may be probabilities."""
-    scale = rows.std(0) + 1e-12
+    scale = rows.std(0)
+    scale[scale < 1e-9] = 1
     rows = rows / scale
     x = np.column_stack([rows, np.ones(len(rows))])
     weights = np.ones(len(rows)) if weights is None else weights

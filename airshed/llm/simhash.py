@@ -27,7 +27,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,3 +183,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, crowd: int = CR
     )
     groups = classes.groupBy("root").agg(F.min("least").alias("component_id"))
     return rows.join(classes.join(groups, "root").select("fp", "component_id"), "fp").select("row", "fp", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of each group: that of the smallest id, or one of them where rows repeat."""
+    found = near_duplicates(docs, words)
+    first = found.filter(F.col("row.doc_id").eqNullSafe(F.col("component_id")))
+    # Only rows of the same id and group are left to choose from.
+    turn = F.row_number().over(Window.partitionBy("component_id", "fp").orderBy("fp"))
+    return first.withColumn("turn", turn).filter("turn = 1").select("row.*")
