@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,6 @@ MOST_BITS = 4
 SEED = 42
 CROWD = 128
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
 #: The generator polynomial of the binary Golay code of length 23.
 _GENERATOR = 0b101011100011
 _BLOCKS = (13, 13, 13, 13, 12)
@@ -48,26 +47,22 @@ _BLOCKS = (13, 13, 13, 13, 12)
 
 def _fingerprints(texts: pa.Array, words: int) -> np.ndarray:
     found = np.zeros(len(texts), np.uint64)
-    hashed = xxhash.xxh64_intdigest
     for row, data, offsets in text_bytes.blocks(texts):
-        data = _LOWER[data]
-        starts, ends, first = text_bytes.words(data, offsets)
-        # The words of the block, each followed by one space.
-        length = ends - starts
-        places = np.cumsum(length + 1) - length - 1
-        joined = np.full(int((length + 1).sum()), 32, np.uint8)
-        joined[np.arange(len(joined) - len(length)) + np.repeat(np.arange(len(length)), length)] = data[
-            np.repeat(starts - (np.cumsum(length) - length), length) + np.arange(int(length.sum()))
-        ]
-        joined, stops = joined.tobytes(), places + length
-        for at, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist()), row):
-            if b > a:
-                begin, end = places[a : max(b - words, a) + 1].tolist(), stops[min(a + words, b) - 1 : b].tolist()
-                hashes = np.array([hashed(joined[i:j], SEED) for i, j in zip(begin, end)], "<u8")
-                found[at] = _majority(hashes)
+        for at, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist()), row):
+            # For bytes, lower() and split() know ASCII letters and white space only.
+            split = data[a:b].tobytes().lower().split()
+            if split:
+                found[at] = _majority(_shingle_hashes(split, words))
     return found
 
 
+def _shingle_hashes(split: list[bytes], words: int) -> np.ndarray:
+    joined, hashed = b" ".join(split), xxhash.xxh64_intdigest
+    ends = list(accumulate(map(len, split), lambda end, length: end + 1 + length))
+    begins = [0, *[end + 1 for end in ends[:-words]]]
+    return np.array([hashed(joined[i:j], SEED) for i, j in zip(begins, ends[min(words, len(ends)) - 1 :])], "<u8")
+
+
 def _majority(hashes: np.ndarray) -> np.uint64:
     """The bits that are set in over half of the values."""
     count = np.zeros(64, np.int64)

@@ -1,7 +1,7 @@
 """Vectorised views of a batch of texts: UTF-8 bytes, word boundaries and word hashes.
 
-The functions work on one Arrow batch inside a task. A batch is walked in blocks of a few
-megabytes, so a worker's memory follows the block (or one longest text), not the batch.
+The functions work on one Arrow batch inside a task. A batch is walked in blocks of about a
+megabyte, so a worker's memory follows the block (or one longest text), not the batch.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 #: The ASCII white space that separates words: tab, newline, vertical tab, form feed, return, space.
 WHITE = np.zeros(256, bool)
