@@ -13,11 +13,3 @@ def nan_to_null(c: Column) -> Column:
 def nulls_for_nan(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace NaN by NULL in the given double columns (NaN would poison avg and greatest)."""
     return df.withColumns({c: nan_to_null(F.col(c)) for c in columns})
-
-
-def no_null(columns: list[str]) -> Column:
-    """True when none of the columns is null (or NaN, for doubles handled upstream)."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return cond

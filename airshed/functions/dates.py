@@ -15,10 +15,6 @@ def epoch_to_date(dt: Column) -> Column:
     return F.to_date(F.timestamp_seconds(dt))
 
 
-def epoch_to_timestamp(dt: Column) -> Column:
-    return F.timestamp_seconds(dt)
-
-
 def parse_day(day) -> _dt.date:
     if isinstance(day, _dt.datetime):
         return day.date()
@@ -38,6 +34,11 @@ def parse_instant(ts) -> _dt.datetime:
     return value.astimezone(_dt.timezone.utc)
 
 
+def instant_literal(ts) -> Column:
+    """The instant as a timestamp column, the same whatever time zone the host is in."""
+    return F.timestamp_micros(F.lit(round(parse_instant(ts).timestamp() * 1_000_000)))
+
+
 def day_start_epoch(day) -> int:
     """Epoch second of 00:00:00 UTC of ``day``."""
     d = parse_day(day)

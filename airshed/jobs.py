@@ -424,6 +424,15 @@ def forecast_skill_by_station(spark: SparkSession, data_dir: str, registry_root:
     return forecast.forecast_skill_by_station(_current(cat), model, features, first_anchor, last_anchor)
 
 
+def station_forecast_watchlist(spark: SparkSession, data_dir: str, registry_root: str) -> DataFrame:
+    """Stations to review before forecasts are published: large one-day errors, with their latest feed health."""
+    skill = forecast_skill_by_station(spark, data_dir, registry_root)
+    return forecast.forecast_watchlist(skill, station_health_report(spark, data_dir)).select(
+        "station_id", "n", "mae", "median_mae", "month", "weather_seconds", "pollution_seconds", "paired_seconds",
+        "paired_share", "repeated_seconds", "paired_days",
+    )
+
+
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapley attribution of each test prediction of the production model to its 42 inputs."""
     return training.shap_values(_current(Catalog(spark, data_dir)), work_path(spark, "shap"))

@@ -83,12 +83,13 @@ def autocorrelation(daily: DataFrame, column: str = "us_aqi", max_lag: int = 14)
     sums = centred.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("xc") * F.col("xc")).alias("s0"),
+        (F.max("x") > F.min("x")).alias("varies"),
         *[F.sum(F.col("xc") * F.col(f"l{k}")).alias(f"s{k}") for k in range(1, max_lag + 1)],
     )
     lags = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"s{k}").alias("s")) for k in range(0, max_lag + 1)])
-    per_lag = sums.select(KEY, "n", "s0", F.inline(lags)).filter(F.col("lag") < F.col("n"))
+    per_lag = sums.select(KEY, "n", "s0", "varies", F.inline(lags)).filter(F.col("lag") < F.col("n"))
     per_lag = per_lag.withColumn(
-        "acf", F.when(F.col("s0") != 0, F.coalesce(F.col("s"), F.lit(0.0)) / F.col("s0"))
+        "acf", F.when(F.col("varies"), F.coalesce(F.col("s"), F.lit(0.0)) / F.col("s0"))
     )
     earlier = Window.partitionBy(KEY).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     sq_before = F.sum(F.when(F.col("lag") >= 1, F.col("acf") * F.col("acf"))).over(earlier)

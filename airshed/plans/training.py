@@ -7,7 +7,7 @@ well a model recovers the same-day index formula, not multi-day skill.
 
 from __future__ import annotations
 
-import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,23 +21,10 @@ from airshed.sources.registry import ModelRegistry
 MODEL_NAMES = ["linear", "random_forest", "gradient_boosting", "deep_boosting", "mlp"]
 
 
-# Rows per task for the iterative fits: enough to keep every task busy, few enough tasks that
-# per-iteration scheduling does not dominate on small tables.
-ROWS_PER_TASK = 50_000
-
-
-def right_sized(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Persists ``df`` and narrows it to about one partition per ``rows_per_task`` rows."""
-    df = df.persist()
-    n = df.count()
-    target = max(1, math.ceil(n / rows_per_task))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
-
-
 def split_rows(current: DataFrame) -> DataFrame:
-    """Complete current rows with ``position`` and ``is_test``, persisted for the iterative fits."""
+    """Complete current rows with ``position`` and ``is_test``, persisted for the iterative fits; callers release them."""
     rows = complete_rows(current).select(KEY, "date", *MODEL_FEATURES, LABEL)
-    return right_sized(chronological_split(rows))
+    return chronological_split(rows).persist()
 
 
 def fit(kind: str, train: DataFrame):
@@ -58,6 +45,7 @@ def holdout_predictions(kind: str, current: DataFrame) -> DataFrame:
     """(station_id, date, label, prediction) for the test rows of a model fitted on the training rows."""
     rows = split_rows(current)
     model = fit(kind, rows.filter(~F.col("is_test")))
+    rows.unpersist()
     test = rows.filter(F.col("is_test"))
     return regressors.predict(model, test, [KEY, "date", F.col(LABEL).alias("label")])
 
@@ -72,20 +60,22 @@ def regression_metrics(pred: DataFrame, label: str = "label", prediction: str =
 
 
 def compare_models(current: DataFrame, kinds: list[str] = MODEL_NAMES) -> DataFrame:
-    """mse and r2 of each candidate on one shared split."""
+    """mse and r2 of each candidate on one shared split.
+
+    The fits run side by side: each is a long chain of small jobs that mostly waits for scheduling.
+    """
     rows = split_rows(current)
-    train = rows.filter(~F.col("is_test"))
-    test = rows.filter(F.col("is_test"))
-    scored = None
-    for kind in kinds:
-        model = fit(kind, train)
-        pred = regressors.predict(model, test, [F.col(LABEL).alias("label")]).withColumn("model", F.lit(kind))
-        scored = pred if scored is None else scored.unionByName(pred)
-    err = F.col("prediction") - F.col("label")
-    var = test.agg(F.var_pop(LABEL)).first()[0]
-    out = scored.groupBy("model").agg(F.avg(err * err).alias("mse"))
-    r2 = F.lit(1.0) - F.col("mse") / F.lit(var) if var else F.lit(None).cast("double")
-    return out.select("model", "mse", r2.alias("r2"))
+    train, test = rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
+
+    def score(kind: str) -> tuple[str, float, float]:
+        predicted = regressors.predict(fit(kind, train), test, [F.col(LABEL).alias("label")])
+        return kind, *regression_metrics(predicted).first()
+
+    rows.count()
+    with ThreadPoolExecutor(len(kinds)) as pool:
+        scores = list(pool.map(score, kinds))
+    rows.unpersist()
+    return current.sparkSession.createDataFrame(scores, "model STRING, mse DOUBLE, r2 DOUBLE")
 
 
 def retrain(current: DataFrame, registry: ModelRegistry, name: str = "aqi_model") -> DataFrame:
@@ -144,5 +134,6 @@ def shap_values(current: DataFrame, work_dir: str, background_size: int = 100) -
     model = regressors.fit_boosting(train, regressors.PRODUCTION_BOOSTING)
     ens = shap.read_ensemble(spark, model, work_dir)
     bg = background_rows(train, background_size).select(*MODEL_FEATURES).collect()
+    rows.unpersist()
     background = np.array([[float(v) for v in r] for r in bg], dtype=np.float64).reshape(len(bg), len(MODEL_FEATURES))
     return shap.explain(rows.filter(F.col("is_test")), ens, background, MODEL_FEATURES)

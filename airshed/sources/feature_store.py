@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airshed.functions.dates import instant_literal
 from airshed.operators.features import current_features
 from airshed.schema import FEATURE_ROW_COLUMNS, KEY
 
@@ -95,7 +96,7 @@ class FeatureStore:
 
     def load(self, rows: DataFrame, written_at=None) -> None:
         """Replace the table with ``rows``; the job fails if a (station_id, date) repeats."""
-        stamp = F.lit(written_at).cast("timestamp") if written_at is not None else F.current_timestamp()
+        stamp = instant_literal(written_at) if written_at is not None else F.current_timestamp()
         guarded = self._with_key_guard(rows.select(*FEATURE_ROW_COLUMNS)).withColumn("written_at", stamp)
         self._write(guarded, self.path, "overwrite")
 
@@ -111,7 +112,7 @@ class FeatureStore:
         rewritten. The staged copy is checked for repeated keys by an aggregate
         over its two key columns, so the rows themselves are never shuffled for it.
         """
-        stamp = F.lit(written_at).cast("timestamp") if written_at is not None else F.current_timestamp()
+        stamp = instant_literal(written_at) if written_at is not None else F.current_timestamp()
         staging = os.path.join(self.path + "._staging", uuid.uuid4().hex[:12])
         rows.select(*FEATURE_ROW_COLUMNS).withColumn("written_at", stamp).write.mode("overwrite").parquet(
             staging + "/incoming"

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.cleaning import nulls_for_nan
-from airshed.schema import DAILY_COLUMNS, LAG_COLUMNS, POLLUTION_MEASURES, WEATHER_MEASURES
+from airshed.schema import POLLUTION_MEASURES, WEATHER_MEASURES
 from airshed.session import configure_session
 
 
@@ -50,9 +50,3 @@ class Catalog:
 
     def model_versions(self) -> DataFrame:
         return self.table("model_versions")
-
-
-def clean_feature_rows(df: DataFrame) -> DataFrame:
-    """NaN to NULL in the stored means, label and lags."""
-    cols = [c for c in DAILY_COLUMNS + LAG_COLUMNS if c in df.columns]
-    return nulls_for_nan(df, cols)

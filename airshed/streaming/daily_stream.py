@@ -45,7 +45,7 @@ def _source_path(spark: SparkSession, path: str) -> str:
 
 def _stream(spark: SparkSession, path: str, measures: list[str], delay: str) -> DataFrame:
     schema = spark.read.parquet(path).schema
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(_source_path(spark, path))
+    raw = spark.readStream.schema(schema).parquet(_source_path(spark, path))
     return nulls_for_nan(raw.select(KEY, "dt", *measures), measures).withColumn(
         "ts", F.timestamp_seconds(F.col("dt"))
     ).withWatermark("ts", delay)
@@ -116,14 +116,12 @@ def close_open_days(weather: DataFrame, pollution: DataFrame, store: FeatureStor
     Every day that ends at or before the watermark was emitted by the stream,
     so only readings from the start of the watermark's day on are read.
     """
-    last = store.current().groupBy(KEY).agg(F.max("date").alias("_last"))
     w, p = weather, pollution
     if watermark is not None:
         lo = day_start_epoch(watermark.date())
         w, p = day_slice(weather, lo, 2**62), day_slice(pollution, lo, 2**62)
-    days = daily_aqi(w, p).join(last, KEY, "left").filter(
-        F.col("_last").isNull() | (F.col("date") > F.col("_last"))
-    ).select(KEY, "date", *MEASURES)
+    # A day built by an earlier flush may have been half complete, so it is built again; equal rows are not rewritten.
+    days = daily_aqi(w, p).select(KEY, "date", *MEASURES)
     store.upsert(_feature_rows_for(store, days))
 
 
