@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,24 +123,25 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW, run: int = RUN) ->
     runs = known.join(wanted, "id").select("id", "part", "text", "shared").mapInArrow(
         _pack_shared(window, run), "id long, part long, minimiser long, start int, windows int, packed string"
     ).withColumn("digest", F.unhex(F.md5("packed")))
-    folder_copy = runs.checkpoint()
-    strings = folder_copy.groupBy("minimiser", "digest").agg(
+    runs = runs.checkpoint()
+    strings = runs.groupBy("minimiser", "digest").agg(
         F.min("id").alias("least"), F.first("windows").alias("windows"), F.first("packed").alias("packed")
+    ).withColumn("strings", F.count("*").over(Window.partitionBy("minimiser")))
+    # A bucket of one string needs no look at its windows: one row stands for all of them.
+    content = F.expr(
+        f"CASE WHEN strings > 1 THEN transform(sequence(0, windows - 1), i -> unhex(md5(array_join(slice(words, i + 1, {window}), ' ')))) "
+        "ELSE array(digest) END"
     )
-    several = strings.groupBy("minimiser").agg(F.count("*").alias("strings"))
-    strings = strings.join(several, "minimiser")
-    one = strings.filter("strings = 1").select("minimiser", "digest", F.array_repeat("least", F.col("windows")).alias("owners"))
-    words = strings.filter("strings > 1").select("minimiser", "digest", "least", "windows", F.split("packed", " ").alias("words"))
-    each = words.select(
-        "minimiser", "digest", "least",
-        F.posexplode_outer(F.expr(f"transform(sequence(0, windows - 1), i -> unhex(md5(array_join(slice(words, i + 1, {window}), ' '))))"))
-        .alias("at", "content"),
+    each = strings.withColumn("words", F.split("packed", " ")).select(
+        "minimiser", "digest", "least", "windows", "strings", F.posexplode_outer(content).alias("at", "content")
     )
-    owner = each.groupBy("minimiser", "content").agg(F.min("least").alias("owner"))
-    many = each.join(owner, ["minimiser", "content"]).groupBy("minimiser", "digest").agg(
-        F.expr("transform(array_sort(collect_list(struct(at, owner))), x -> x.owner)").alias("owners")
-    )
-    found = folder_copy.drop("packed").join(one.unionAll(many), ["minimiser", "digest"]).select(
+    # Both groupings lie within a bucket, so the rows stay where they are.
+    owner = F.min("least").over(Window.partitionBy("minimiser", "content"))
+    owners = F.expr("transform(array_sort(collect_list(struct(at, owner))), x -> x.owner)")
+    owned = each.withColumn("owner", owner).groupBy("minimiser", "digest").agg(
+        owners.alias("owners"), F.first("windows").alias("n"), F.first("strings").alias("strings")
+    ).select("minimiser", "digest", F.expr("CASE WHEN strings > 1 THEN owners ELSE array_repeat(owners[0], n) END").alias("owners"))
+    found = runs.drop("packed").join(owned, ["minimiser", "digest"]).select(
         "id", "part", F.expr("transform(filter(sequence(0, windows - 1), i -> owners[i] < id), i -> start + i)").alias("starts")
     )
     return found.filter("size(starts) > 0").groupBy("id", "part").agg(F.flatten(F.collect_list("starts")).alias("starts"))
