@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 from airshed.llm import text_bytes
 
 WINDOW = 50
-#: Words of the runs among which the minimiser is sought. Shared lines shorter than that bring nothing to a bucket.
-RUN = 24
+#: Words of the runs among which the minimiser is sought.
+RUN = 8
 
 
 def _minimisers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int, run: int) -> np.ndarray:
