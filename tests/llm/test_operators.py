@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from itertools import combinations, product
 
 import numpy as np
@@ -186,7 +187,8 @@ def test_chats_read_back(spark, tokenizer):
         rows = sorted(t for t in turns if t[0] == conversation)
         assert [(t.role, t.text) for t in read[conversation].turns] == [(r or "", t or "") for _, _, r, t in rows]
         assert read[conversation].loss_text == "".join(t for _, _, r, t in rows if r == "assistant")
-    assert read[1].formatted.count("\n### ") == 2 and read[1].formatted.replace("\\</turn>", "").count("</turn>") == 3
+    markers = re.sub(r"\\(?:\\|###|</turn>|:)", "", read[1].formatted)
+    assert (markers.count("### "), markers.count("</turn>")) == (3, 3)
 
 
 def test_personal_data_spans(spark):
