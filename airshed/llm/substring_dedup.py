@@ -4,7 +4,8 @@ A window is ``WINDOW`` consecutive words. The smallest hash among a window's sho
 minimiser; equal windows have equal minimisers, and consecutive windows mostly share one. Such a run of
 windows travels as one packed string to the bucket of its minimiser, rather than each window on its own.
 
-1. Minimisers that occur under one ``doc_id`` only are settled first: nothing in them repeats.
+1. Minimisers that occur under one ``doc_id`` only are settled first: nothing in them repeats. A bitmap of fixed
+   size marks the others, so texts need not be shuffled to learn which of their windows travel.
 2. For the others, equal packed strings are merged, and where a bucket still holds different strings,
    their windows are sorted to find the smallest ``doc_id`` of each.
 3. Every word under a window that a smaller ``doc_id`` has as well is removed.
@@ -20,15 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.llm import text_bytes
+from airshed.llm.sizing import written
 
 WINDOW = 50
 #: Words of the runs among which the minimiser is sought.
 RUN = 8
+#: Bits of the bitmap of shared minimisers, a power of two: 16 MB for each task. Of two minimisers with the same bit,
+#: one may travel for nothing; the result stays the same.
+FILTER_BITS = 1 << 27
+_BUCKET_BYTES = 4096
 
 
 def _minimisers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int, run: int) -> np.ndarray:
@@ -77,16 +84,27 @@ def _list_minimisers(window: int, run: int):
     return listed
 
 
-def _pack_shared(window: int, run: int):
+def _shared_minimisers(listed: DataFrame, bits: int) -> np.ndarray:
+    """Bitmap, ``bits / 8`` bytes whatever the corpus, of the minimisers in ``listed`` that have more than one id."""
+    shared = listed.groupBy("minimiser").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    cell = F.pmod("minimiser", F.lit(bits)) + 1
+    buckets = shared.groupBy(F.bitmap_bucket_number(cell).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")
+    )
+    found = np.zeros((max(bits // 8 // _BUCKET_BYTES, 1), _BUCKET_BYTES), np.uint8)
+    for bucket in buckets.toLocalIterator():
+        found[bucket["bucket"] - 1] = np.frombuffer(bucket["bits"], np.uint8)
+    return found.ravel()
+
+
+def _pack_shared(window: int, run: int, bits: int, shared: Broadcast):
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "part", "minimiser", "start", "windows", "packed"]
         for batch in batches:
-            ids, part, shared = batch.column("id").to_numpy(), batch.column("part").to_numpy(), batch.column("shared")
+            ids, part = batch.column("id").to_numpy(), batch.column("part").to_numpy()
             for row, least, start, windows, (data, starts, ends, begin) in _runs_of_windows(batch.column("text"), window, run):
-                wanted = np.zeros(len(row), bool)
-                edges = np.flatnonzero(np.diff(row, prepend=-1, append=-1))
-                for a, b in zip(edges[:-1], edges[1:]):
-                    wanted[a:b] = np.isin(least[a:b], shared[int(row[a])].values.to_numpy())
+                cell = least & (bits - 1)
+                wanted = (shared.value[cell >> 3] >> (cell & 7) & 1).astype(bool)
                 row, least, start, windows, begin = (x[wanted] for x in (row, least, start, windows, begin))
                 text = [_packed(data, starts, ends, a, n + window - 1) for a, n in zip(begin.tolist(), windows.tolist())]
                 columns = ids[row], part[row], least, start.astype(np.int32), windows.astype(np.int32)
@@ -114,16 +132,14 @@ def _without(texts: pa.Array, starts: pa.Array, window: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])
 
 
-def repeated_windows(texts: DataFrame, window: int = WINDOW, run: int = RUN) -> DataFrame:
+def repeated_windows(texts: DataFrame, window: int = WINDOW, run: int = RUN, filter_bits: int = FILTER_BITS) -> DataFrame:
     """``(id, part, starts)``: windows of ``texts (id, part, text)``, by first word, that a smaller id has too."""
     known = texts.filter("id is not null")
     listed = known.select("id", "text").mapInArrow(_list_minimisers(window, run), "id long, minimiser long")
-    shared = listed.groupBy("minimiser").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    wanted = listed.join(shared, "minimiser").groupBy("id").agg(F.collect_set("minimiser").alias("shared"))
-    runs = known.join(wanted, "id").select("id", "part", "text", "shared").mapInArrow(
-        _pack_shared(window, run), "id long, part long, minimiser long, start int, windows int, packed string"
-    ).withColumn("digest", F.unhex(F.md5("packed")))
-    runs = runs.checkpoint()
+    shared = texts.sparkSession.sparkContext.broadcast(_shared_minimisers(listed, filter_bits))
+    runs = written(known.select("id", "part", "text").mapInArrow(
+        _pack_shared(window, run, filter_bits, shared), "id long, part long, minimiser long, start int, windows int, packed string"
+    ).withColumn("digest", F.unhex(F.md5("packed"))), "windows")
     strings = runs.groupBy("minimiser", "digest").agg(
         F.min("id").alias("least"), F.first("windows").alias("windows"), F.first("packed").alias("packed")
     ).withColumn("strings", F.count("*").over(Window.partitionBy("minimiser")))

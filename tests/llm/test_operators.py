@@ -145,6 +145,12 @@ def test_passages_of_earlier_documents_go(spark):
         expected[number] = " ".join(w for i, w in enumerate(words) if i not in gone), len(words), len(gone)
     rows = substring_dedup.remove_repeats(_docs(spark, texts)).select("row.doc_id", "deduplicated.*").collect()
     assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in rows} == expected
+    parts = _docs(spark, texts).selectExpr("doc_id id", "doc_id part", "text")
+    starts = [
+        sorted((r.id, at) for r in substring_dedup.repeated_windows(parts, filter_bits=bits).collect() for at in r.starts)
+        for bits in (1 << 27, 8)
+    ]
+    assert starts[0] == starts[1]
     assert substring_dedup.remove_repeats(_docs(spark, texts).limit(0)).count() == 0
 
 
