@@ -340,6 +340,12 @@ def feature_catchup(spark: SparkSession, data_dir: str, store_path: str, run_day
                                          lookback_days)
 
 
+def rebuild_late_days(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:
+    """Rebuilds and upserts the feature rows that readings landed after their day's run have made outdated."""
+    cat = Catalog(spark, data_dir)
+    return feature_plans.rebuild_late_days(cat.weather_hourly(), cat.pollution_hourly(), FeatureStore(spark, store_path))
+
+
 # --- models ---------------------------------------------------------------
 
 def _fit_query(kind: str):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airshed.functions.dates import day_bounds, day_start_epoch, parse_day
 from airshed.operators.daily import DAILY_ROW_COLUMNS, daily_aqi
 from airshed.operators.features import complete_rows
-from airshed.operators.hourly import day_slice
+from airshed.operators.hourly import day_slice, late_reading_reruns
 from airshed.operators.lags import with_bounded_row_lags, with_month, with_row_lags
 from airshed.schema import FEATURE_ROW_COLUMNS, KEY
 from airshed.sources.feature_store import FeatureStore
@@ -118,3 +118,16 @@ def feature_catchup(weather: DataFrame, pollution: DataFrame, store: FeatureStor
     """
     rows = catchup_feature_rows(weather, pollution, store.current(), run_day, lookback_days)
     return store.upsert(rows)
+
+
+def rebuild_late_days(weather: DataFrame, pollution: DataFrame, store: FeatureStore,
+                      run_delay_seconds: int = 3600) -> DataFrame:
+    """Rebuilds and upserts the rows of all station-days that late readings have made outdated; returns them.
+
+    Lags count rows over each station's whole daily series, built from all
+    readings landed by now, never from stored rows. A day without joined
+    readings gives no row, and its stored row stays.
+    """
+    outdated = late_reading_reruns(weather, pollution, run_delay_seconds)
+    rows = feature_rows(daily_aqi(weather, pollution)).join(outdated, [KEY, "date"], "left_semi")
+    return store.upsert(rows)

@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.operators.daily import daily_aqi
 from airshed.operators.features import current_features
-from airshed.plans.features import catchup_feature_rows, daily_feature_rows, feature_rows
+from airshed.operators.hourly import late_reading_reruns
+from airshed.plans.features import catchup_feature_rows, daily_feature_rows, feature_rows, rebuild_late_days
 from airshed.schema import FEATURE_ROW_COLUMNS
 from airshed.sources.feature_store import FeatureStore
 from airshed.sources.tables import Catalog
@@ -93,3 +95,22 @@ def test_catchup_equals_day_by_day_updates(spark, sf001):
                 acc = acc.unionByName(spark.createDataFrame(rows, acc.schema))
         day += dt.timedelta(days=1)
     assert one_pass == produced
+
+
+def test_rebuilt_late_days_equal_a_fresh_build(spark, sf001, tmp_path):
+    cat = Catalog(spark, sf001)
+    w, p = cat.weather_hourly(), cat.pollution_hourly()
+    store = FeatureStore(spark, str(tmp_path / "store"))
+    store.import_stored(cat.daily_features())
+    before = {(r.station_id, r.date): tuple(r) for r in store.current().select(*FEATURE_ROW_COLUMNS).collect()}
+
+    rebuilt = {(r.station_id, r.date): tuple(r) for r in rebuild_late_days(w, p, store).collect()}
+    outdated = {tuple(r) for r in late_reading_reruns(w, p).collect()}
+    fresh = {(r.station_id, r.date): tuple(r) for r in feature_rows(daily_aqi(w, p)).collect()}
+    assert rebuilt and rebuilt == {key: fresh[key] for key in fresh.keys() & outdated}
+    after = {(r.station_id, r.date): tuple(r) for r in store.current().select(*FEATURE_ROW_COLUMNS).collect()}
+    assert after == before | rebuilt
+
+    snapshot = {tuple(r) for r in store.stored().collect()}
+    rebuild_late_days(w, p, store)
+    assert {tuple(r) for r in store.stored().collect()} == snapshot
