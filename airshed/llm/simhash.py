@@ -177,7 +177,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, crowd: int = CR
         "fp", "least", F.coalesce("root", "fp").alias("root")
     )
     groups = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(classes.join(groups, "root").select("fp", "component_id"), "fp").select("row", "fp", "component_id")
+    known = classes.join(groups, "root").select("fp", "component_id")
+    # Every row has a match. An inner join would first filter for non-null fingerprints and compute each a second time.
+    return rows.join(known, "fp", "left").select("row", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
