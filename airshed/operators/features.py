@@ -28,8 +28,12 @@ def current_features(stored: DataFrame) -> DataFrame:
 
 
 def complete_rows(df: DataFrame) -> DataFrame:
-    """Rows with no null (and no NaN) in any column."""
-    return df.na.drop("any")
+    """Rows with no null (and no NaN) in any column.
+
+    One condition per column: a single condition over all of them, as ``na.drop`` builds it, makes the
+    optimizer derive a variant for every combination of renamed columns as soon as another filter follows.
+    """
+    return df.filter(is_complete(df))
 
 
 def is_complete(df: DataFrame):
