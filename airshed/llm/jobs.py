@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import bpe, chat_format, decontamination, exact_dedup, quality, sharding, simhash, substring_dedup, toxicity
+from airshed.llm import bpe, chat_format, chat_repair, decontamination, exact_dedup, importance, quality, sharding, simhash
+from airshed.llm import substring_dedup, token_counts, toxicity
 from airshed.llm import personal_data as pii
 from airshed.llm.sizing import broadcast_if_small
 from airshed.sources.tables import Catalog
@@ -16,6 +17,9 @@ SHARDS = 40
 #: A text at least this likely to carry a label is predicted to.
 LIKELY = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Tokenizer whose tokens are only counted, and the most tokens that a text may have.
+COUNTED_FILE = "word_bpe_49k.json"
+MOST_TOKENS = 2048
 
 
 def load_tokenizer(folder: str | None = None) -> bpe.BytePairTokenizer:
@@ -138,3 +142,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "row.doc_id", "deduplicated.n_words", "deduplicated.n_removed", F.sha2("deduplicated.text", 256).alias("kept_sha256")
     )
+
+
+def token_counts_by_document(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has too many tokens for a model's context."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], COUNTED_FILE), encoding="utf-8") as file:
+        counted = token_counts.count_tokens("text", file.read())
+    docs = Catalog(spark, data_dir).table("documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", size.alias("n_bytes"), counted.alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > MOST_TOKENS
+    )
+
+
+def chat_repairs(conversations: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation in ``conv_ids``; those without turns need none."""
+    report = chat_repair.repair_report(conversations)
+    found = conv_ids.select("conv_id").distinct().join(report, "conv_id", "left")
+    empty = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
+    return found.select("conv_id", *[
+        F.coalesce(name, empty.get(name, F.lit(0))).alias(name) for name in report.columns if name != "conv_id"
+    ])
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a tenth of the documents by how much their words resemble those of the benchmark."""
+    tables = Catalog(spark, data_dir)
+    return importance.resample(tables.table("documents"), tables.table("benchmark"))
