@@ -25,6 +25,7 @@ from airshed.streaming import daily_stream
 from airshed.sources import backfill_plan, csv_io, payloads
 from airshed.session import work_path
 from airshed.sources.feature_store import FeatureStore
+from airshed.sources.provider import Provider, RecordedProvider
 from airshed.sources.registry import ModelRegistry, latest_versions
 from airshed.sources.tables import Catalog
 
@@ -322,6 +323,22 @@ def backfill_missing_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_plan.missing_pieces(plan, cat.weather_responses())
 
 
+def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider requests that would fill the hours missing from the landed feeds of registered stations."""
+    cat = Catalog(spark, data_dir)
+    return backfill_plan.gap_requests(cat.stations(), cat.weather_hourly(), cat.pollution_hourly())
+
+
+def refetch_gaps(spark: SparkSession, data_dir: str, feeds_dir: str, provider: Provider | None = None) -> DataFrame:
+    """Fills the holes in the hourly feeds stored in ``feeds_dir`` and returns the readings added.
+
+    Without a ``provider`` the requests are answered from the responses recorded in ``data_dir``.
+    """
+    cat = Catalog(spark, data_dir)
+    recorded = RecordedProvider(cat.weather_responses(), cat.pollution_responses())
+    return ingest_plans.refetch_gaps(cat.stations(), Catalog(spark, feeds_dir), provider or recorded)
+
+
 def daily_feature_update(spark: SparkSession, data_dir: str, store_path: str, run_day=RUN_DAY,
                          lookback_days: int = 10) -> DataFrame:
     """Builds each station's row for ``run_day`` and upserts it into the feature table at ``store_path``."""
@@ -369,6 +386,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_models(_current(Catalog(spark, data_dir)))
 
 
+def direct_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-, two- and three-day forecasts by a model of their own each, next to assuming an unchanged index."""
+    return training.direct_forecast_models(_current(Catalog(spark, data_dir)))
+
+
 def model_load_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest registered version of each model."""
     return latest_versions(Catalog(spark, data_dir).model_versions())
@@ -403,6 +425,12 @@ def forecast_inputs(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFram
     return forecast.forecast_inputs(cat.weather_responses(), cat.pollution_responses(), as_of)
 
 
+def forecast_feed_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the provider's forecasts were from the later readings, by measure and days ahead."""
+    cat = Catalog(spark, data_dir)
+    return forecast.forecast_feed_error(cat.weather_responses(), cat.pollution_responses(), _daily(cat))
+
+
 def recursive_forecast(spark: SparkSession, data_dir: str, registry_root: str, as_of=AS_OF,
                        name: str = "aqi_model") -> DataFrame:
     """Three-day recursive forecast per station with the latest registered model."""

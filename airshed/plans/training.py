@@ -10,11 +10,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.cleaning import nan_to_null
 from airshed.models import mlp, regressors, shap
-from airshed.operators.features import chronological_split, complete_rows
+from airshed.operators.features import chronological_split, complete_rows, is_complete
 from airshed.schema import KEY, LABEL, MODEL_FEATURES
 from airshed.sources.registry import ModelRegistry
 
@@ -78,6 +79,46 @@ def compare_models(current: DataFrame, kinds: list[str] = MODEL_NAMES) -> DataFr
     return current.sparkSession.createDataFrame(scores, "model STRING, mse DOUBLE, r2 DOUBLE")
 
 
+def horizon_rows(current: DataFrame, horizons: int = 3) -> DataFrame:
+    """Complete current rows with the station's index 1 to ``horizons`` calendar days later as ``label_<h>``, null if unknown."""
+    label = nan_to_null(F.col(LABEL))
+    day = Window.partitionBy(KEY).orderBy(F.unix_date("date"))
+    later = current.select("*", *[F.first(label).over(day.rangeBetween(h, h)).alias(f"label_{h}") for h in range(1, horizons + 1)])
+    return later.filter(is_complete(current))
+
+
+def direct_forecast_models(current: DataFrame, horizons: int = 3) -> DataFrame:
+    """One model per horizon that forecasts the index from a day's own row, compared with an unchanged index.
+
+    Each is the production model fitted on the row's features and index, with the index ``horizon`` days later as
+    label. The last fifth of each station's labelled rows tests it. The fits run side by side.
+    """
+    rows = horizon_rows(current, horizons).select(KEY, "date", *MODEL_FEATURES, LABEL, *[f"label_{h}" for h in range(1, horizons + 1)]).persist()
+    features = [*MODEL_FEATURES, LABEL]
+
+    def score(h: int) -> tuple | None:
+        split = chronological_split(rows.withColumn("label", F.col(f"label_{h}")).filter("label is not null")).persist()
+        n_train, n_test = split.agg(F.count_if(~F.col("is_test")), F.count_if("is_test")).first()
+        if not n_train:
+            split.unpersist()
+            # A station's only row is a test row: without training rows there is no model to test.
+            return (h, 0, n_test, None, None, None) if n_test else None
+        model = regressors.fit_boosting(split.filter(~F.col("is_test")), regressors.PRODUCTION_BOOSTING, features, "label")
+        predicted = regressors.predict(model, split.filter("is_test"), [LABEL, "label"]).persist()
+        unchanged = F.col(LABEL) - F.col("label")
+        found = (h, n_train, n_test, *regression_metrics(predicted).first(), predicted.agg(F.avg(unchanged * unchanged)).first()[0])
+        predicted.unpersist()
+        split.unpersist()
+        return found
+
+    with ThreadPoolExecutor(horizons) as pool:
+        scores = [found for found in pool.map(score, range(1, horizons + 1)) if found]
+    rows.unpersist()
+    return current.sparkSession.createDataFrame(
+        scores, "horizon INT, n_train BIGINT, n_test BIGINT, mse DOUBLE, r2 DOUBLE, persistence_mse DOUBLE"
+    )
+
+
 def retrain(current: DataFrame, registry: ModelRegistry, name: str = "aqi_model") -> DataFrame:
     """Fits the production model on the training rows, scores the holdout and registers a new version."""
     spark = current.sparkSession

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airshed import jobs
 from airshed.models import mlp, regressors, shap
+from airshed.operators.features import chronological_split, complete_rows
 from airshed.plans.training import regression_metrics
 
 
@@ -94,3 +96,24 @@ def test_mlp_predictions_are_finite(planted):
     pred = model.transform(planted).select("prediction").collect()
     assert all(np.isfinite(r["prediction"]) for r in pred)
     assert model.passes <= 20
+
+
+@pytest.fixture(scope="module")
+def held_out_rows(spark, sf001):
+    rows = complete_rows(jobs.feature_table_current(spark, sf001))
+    return {(r.station_id, r.date): r.us_aqi for r in chronological_split(rows).filter("is_test").collect()}
+
+
+@pytest.mark.parametrize("job", ["fit_linear", "fit_random_forest", "fit_gradient_boosting"])
+def test_candidates_predict_every_test_row_better_than_the_mean(spark, sf001, held_out_rows, job):
+    found = getattr(jobs, job)(spark, sf001).collect()
+    assert {(r.station_id, r.date): r.label for r in found} == held_out_rows and len(found) == len(held_out_rows)
+    labels = np.array([r.label for r in found])
+    assert np.mean((labels - [r.prediction for r in found]) ** 2) < labels.var()
+
+
+def test_importance_ranks_every_feature_by_its_attributions(spark, sf001, held_out_rows):
+    rows = jobs.shap_importance(spark, sf001).orderBy("rank").collect()
+    assert len(rows) == 42 and [r["rank"] for r in rows] == list(range(1, 43))
+    values = [r["mean_abs_phi"] for r in rows]
+    assert values == sorted(values, reverse=True) and values[0] > 0 and min(values) >= 0
