@@ -6,7 +6,7 @@ get votes from three kinds of labelers: patterns of known formats, a word list o
 and the context they stand in. Nobody has labelled the candidates; expectation-maximisation estimates from
 the votes how reliable each labeler is and how likely each candidate is a secret. These probabilities train
 a classifier over the votes and further traits of the span, which decides. Both fits see counts by pattern of
-votes and traits only, at most ``2**8`` rows whatever the corpus.
+votes and traits only, at most ``2**9`` rows whatever the corpus.
 
 Positions count code points, ends exclusive. A null text is empty. Columns of the input keep their names.
 """
@@ -24,9 +24,11 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
 
 # Loops that cannot give back what they took are possessive, which keeps long runs of digits from exhausting the stack.
+# A match starts where its first run of characters does, or where the last match ended: no other place in a run can
+# do better, and trying them all takes hours on one long unbroken text.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     SECRET: r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+",
@@ -34,11 +36,13 @@ PATTERNS = {
 #: A character without which a text has no match.
 _SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 
-_FORMATS = r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opusr]_\w+|sk-[\w-]+|eyJ[\w-]+)$"
+#: Forms that issuers of tokens use for nothing else. Hexadecimal runs can also be checksums.
+_ISSUED = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opusr]_\w+|sk-[\w-]+|eyJ[\w-]+)$"
+_FORMATS = rf"^(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}})$|{_ISSUED}"
 _NAMES = r"(?i)\b(?:token|secret|key|api_?key|password|passwd|pwd|bearer|credentials?|auth)\b[\x20=:\"']*$"
 _ASSIGNED = r"[=:]\x20?[\"']?$"
 _VOTES = ("known_format", "named", "assigned")
-_TRAITS = ("quoted", "many_digits", "one_case", "long", "hyphened")
+_TRAITS = ("quoted", "many_digits", "one_case", "long", "hyphened", "issued")
 
 
 def _digits(text: Column) -> Column:
@@ -103,7 +107,7 @@ def _bits(span: Column) -> Column:
     signs = [
         text.rlike(_FORMATS), before.rlike(_NAMES), before.rlike(_ASSIGNED),
         before.rlike("[\"']$"), digits * 4 >= F.length(text), (text == F.lower(text)) | (text == F.upper(text)),
-        F.length(text) >= 32, text.contains("-"),
+        F.length(text) >= 32, text.contains("-"), text.rlike(_ISSUED),
     ]
     number = F.lit(0)
     for bit, sign in enumerate(signs):
@@ -111,37 +115,45 @@ def _bits(span: Column) -> Column:
     return number
 
 
-def labeler_reliability(votes: np.ndarray, count: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+#: Labelers are taken to vote for one in twenty harmless candidates, with the weight of a quarter of all candidates.
+#: Without that, a corpus in which every candidate is a secret would look like one in which the labelers tell nothing.
+USUAL_ALARMS, ALARMS_WEIGHT = 0.05, 0.25
+
+
+def labeler_reliability(
+    votes: np.ndarray, count: np.ndarray, certain: np.ndarray | float = 0.0, rounds: int = 100
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(secret, hits, false alarms)`` by expectation-maximisation over patterns of votes and their counts.
 
     ``secret`` is each pattern's probability; the others say how often each labeler votes for a secret and for
-    anything else. Starts from the share of votes, so the group with more votes is that of the secrets.
+    anything else. Starts from the share of votes, so the group with more votes is that of the secrets. ``certain``
+    is 1 for patterns known to be secrets, whatever the other labelers say; patterns without votes are hardly any.
     """
-    secret = (votes.sum(1) + 0.5) / (votes.shape[1] + 1)
+    most = np.where(votes.any(1), 1, USUAL_ALARMS)
+    secret = np.minimum((votes.sum(1) + 1) / (votes.shape[1] + 1), most)
     for _ in range(rounds):
         yes, no = count * secret, count * (1 - secret)
-        # Two made-up candidates a side, one that a good labeler gets right more often, keep rates off 0 and 1.
+        # Two made-up candidates, which a good labeler gets right more often, keep rates off 0 and 1.
         hits = (yes @ votes + 1.6) / (yes.sum() + 2)
-        alarms = (no @ votes + 0.4) / (no.sum() + 2)
+        usual = 2 + ALARMS_WEIGHT * count.sum()
+        alarms = (no @ votes + USUAL_ALARMS * usual) / (no.sum() + usual)
         prior = (yes.sum() + 1) / (count.sum() + 2)
-        log = [np.log(p) + votes @ np.log(r) + (1 - votes) @ np.log(1 - r) for p, r in ((prior, hits), (1 - prior, alarms))]
-        secret = 1 / (1 + np.exp(np.clip(log[1] - log[0], -50, 50)))
+        odds = np.log(prior / (1 - prior)) + votes @ np.log(hits / alarms) + (1 - votes) @ np.log((1 - hits) / (1 - alarms))
+        secret = np.clip(1 / (1 + np.exp(-np.clip(odds, -50, 50))), certain, most)
     return secret, hits, alarms
 
 
 def secret_patterns(candidates: DataFrame) -> list[int]:
-    """Which of the 256 patterns of votes and traits the trained classifier calls secrets."""
+    """Which of the patterns of votes and traits among the candidates the trained classifier calls secrets."""
     counts = candidates.groupBy("bits").count().orderBy("bits").collect()
     if not counts:
         return []
     width = len(_VOTES) + len(_TRAITS)
     signs = np.array([[row["bits"] >> bit & 1 for bit in range(width)] for row in counts], float)
     count = np.array([row["count"] for row in counts], float)
-    secret, _, _ = labeler_reliability(signs[:, : len(_VOTES)], count)
+    secret, _, _ = labeler_reliability(signs[:, : len(_VOTES)], count, signs[:, -1])
     found = logistic.fit(signs, secret, count)
-    every = np.arange(1 << width)
-    chosen = logistic.predict(found, (every[:, None] >> np.arange(width) & 1).astype(float)) >= 0.5
-    return every[chosen & (every % (1 << len(_VOTES)) > 0)].tolist()
+    return [row["bits"] for row, chosen in zip(counts, logistic.predict(found, signs) >= 0.5) if chosen]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations, product
 
 import numpy as np
@@ -211,6 +212,69 @@ def test_personal_data_spans(spark):
     }
 
 
+def _slow_spans(text: str) -> list[tuple[str, int, int]]:
+    """Base kinds by plain patterns, each tried at every place."""
+    found = []
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    for order, (kind, pattern) in enumerate(patterns.items()):
+        for match in re.finditer(pattern, text):
+            digits = [int(d) for d in re.sub("[^0-9]", "", match[0])]
+            luhn = sum(sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(reversed(digits))) % 10 == 0
+            real = {
+                "email": True, "ip": all(int(part) <= 255 for part in match[0].split(".")) if kind == "ip" else None,
+                "card": 14 <= len(digits) <= 19 and luhn, "phone": 10 <= len(digits) <= 15,
+            }[kind]
+            if real:
+                found.append((match.start(), order, match.end(), kind))
+    return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+
+def test_personal_data_by_pattern_equals_brute_force(spark):
+    # Random strings of the signs that the patterns care about, made up for the test.
+    pick = random.Random(11)
+    parts = ["a", "Z9", "@", "@b.c", ".", ".", "1", "25", "255", "0", "+", "+49 30", " ", "-", "(", "é", "_", "4111 1111 1111 1111", "1.2.3.4"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(4000)]
+    docs = _docs(spark, [*texts, texts[0]])
+    rows = personal_data.find_personal_data(docs).select("row.doc_id", "row.text", "spans").collect()
+    assert len(rows) == 4001
+    for r in rows:
+        assert [tuple(s) for s in r.spans if s.kind != "secret"] == _slow_spans(r.text), r.text
+    assert personal_data.find_personal_data(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("secrets_only", [True, False])
+@pytest.mark.parametrize("kinds", [(0,), (1,), (2,), (0, 1)])
+def test_planted_secrets_are_found(spark, kinds, secrets_only):
+    # Made-up tokens in the forms that secrets have, and harmless long names that look a little like them.
+    pick = random.Random(2)
+
+    def token(letters: str, length: int) -> str:
+        return "".join(pick.choices(letters, k=length - 1)) + "7"
+
+    texts, planted = [], {}
+    for i in range(300):
+        secret = [f"AKIA{token('ABCDEF234567', 15)}7", "token = \"" + token("abcdef0123456789", 40) + "\"", f"api_key: {token('abcXYZ0123456789', 32)}1a"][kinds[i % len(kinds)]]
+        harmless = "" if secrets_only else f" see section-{i}-of-the-long-report and photo_{token('abc', 20)}_{i}"
+        texts.append(f"{_prose(i, 5)}{harmless} {_prose(i, 3)} {secret}")
+        planted[i] = re.findall(r"[A-Za-z0-9_-]{20,}", secret)
+    right = wrong = 0
+    for r in personal_data.find_personal_data(_docs(spark, texts)).select("row.doc_id", "row.text", "spans").collect():
+        found = [r.text[s.start : s.end] for s in r.spans if s.kind == "secret"]
+        right += planted[r.doc_id] == [x for x in found if x in planted[r.doc_id]]
+        wrong += sum(x not in planted[r.doc_id] for x in found)
+    assert right >= 270 and wrong <= 30
+
+
+def test_long_unbroken_texts_take_no_longer(spark):
+    texts = ["a" * 1_000_000 + " @", "1" * 1_000_000 + ".1", "a@b" * 300_000]
+    started = time.monotonic()
+    assert personal_data.find_personal_data(_docs(spark, texts)).filter("size(spans) > 0").count() == 0
+    assert time.monotonic() - started < 60
+
+
 def test_labeler_reliability_finds_the_careless_one():
     pick = np.random.default_rng(0)
     truth = pick.random(4000) < 0.3
