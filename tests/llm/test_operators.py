@@ -169,6 +169,36 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == len(texts)
 
 
+def test_leaks_equal_brute_force(spark):
+    pick = random.Random(8)
+    items = {i: _prose(7000 + i, pick.choice([3, 5, 6, 9, 15, 40, 90, 300])) for i in range(60)}
+    texts = []
+    for i in range(200):
+        words = items[i % 60].split()
+        for _ in range(pick.choice([0, 0, 1, 2, len(words) // 12])):
+            words[pick.randrange(len(words))] = "changed"
+        texts.append(" ".join([_prose(i, pick.choice([0, 30, 900])), *words, _prose(i + 500, pick.choice([0, 20]))]).strip())
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+
+    wanted, present = {i: shingles(t) for i, t in items.items()}, [shingles(t) for t in texts]
+    expected = {
+        (d, i): pytest.approx(len(w & p) / len(w)) for d, p in enumerate(present) for i, w in wanted.items() if len(w & p) >= 0.8 * len(w)
+    }
+    table = spark.createDataFrame([*items.items(), (0, items[0])], "item_id long, text string")
+    rows = decontamination.leaks(_docs(spark, [*texts, texts[0]], [*range(200), 0]), table).collect()
+    assert {(r.doc_id, r.item_id): r.containment for r in rows} == expected
+
+
+def test_long_items_are_searched_with_few_hashes(spark):
+    items = spark.createDataFrame([(i, _prose(i, 12 if i % 2 else 4000)) for i in range(20)], "item_id long, text string")
+    bounds = decontamination.partition_bounds(decontamination.sketched(items))
+    share = {partition: (bound + 2**63) / 2**64 for partition, bound in bounds.items()}
+    assert set(share) == {3, 11} and share[11] < 0.02 < share[3]
+
+
 def test_tokens_equal_the_library(spark, tokenizer):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
     pick = random.Random(5)
