@@ -96,7 +96,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "lang", "source", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     )
     levels = [sharding.category_level(F.col("lang")), sharding.category_level(F.col("source")), sharding.magnitude_level(F.col("size"))]
-    return sharding.assign_shards(docs, levels, SHARDS).select(
+    return sharding.assign_shards(docs, levels, SHARDS, alike=F.col("text_crc32")).select(
         "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

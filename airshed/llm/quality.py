@@ -6,8 +6,8 @@ before and after it, and on whether its neighbours are bad. Forward-backward giv
 probability; weighted by the lines' lengths they add up to the bad share of the document.
 
 Only documents carry labels, so the field is trained on these: a good document has good lines only, a bad
-one has at least one bad line. Training uses at most ``training_rows`` labelled rows whose texts have at most
-``MOST_LINES`` lines; scoring takes every line of every text.
+one has at least one bad line. Training uses the whole texts of at most ``training_rows`` labelled rows, and takes
+time by the longest of them; scoring takes every line of every text.
 
 A null or empty text is one empty line. Without training rows of both labels every text scores 0.
 """
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from airshed.llm import logistic, text_bytes
 
 TRAINING_ROWS = 6_000
-MOST_LINES = 1_000
 STEPS = 200
 
 _KINDS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "!?", "#$%&*+=~^@", "|\t", "0123456789"]
@@ -148,7 +147,7 @@ class QualityModel:
 
 def fit(training: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on rows ``(doc_id, text, quality)``: those of the smallest id hashes, up to ``training_rows``."""
-    rows = training.filter("quality is not null").filter(F.length("text") - F.length(F.replace("text", F.lit("\n"))) < MOST_LINES)
+    rows = training.filter("quality is not null")
     order = F.xxhash64(F.col("doc_id").cast("string"))
     share = min(1.0, 1.2 * training_rows / max(rows.count(), 1))
     rows = rows.filter(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "quality").limit(training_rows)

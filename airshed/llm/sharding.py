@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 LEVEL_BITS = 4
 SPREAD = 64
+#: Tasks over which rows that are alike are spread.
+SPLIT = 4
 #: Places on the curve; with ``SPREAD`` it bounds the table of counts that every task gets.
 MOST_PLACES = 1 << 12
 
@@ -59,10 +61,13 @@ def magnitude_level(value: Column, lowest: int = 4, bits: int = LEVEL_BITS) -> C
     return F.greatest(F.lit(0), F.least(F.lit((1 << bits) - 1), doublings)).cast("int")
 
 
-def assign_shards(rows: DataFrame, levels: list[Column], shards: int, bits: int = LEVEL_BITS) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, levels: list[Column], shards: int, bits: int = LEVEL_BITS, alike: Column | None = None
+) -> DataFrame:
     """All rows as ``(row, shard, slot)``: shards 0 to ``shards - 1``, whose sizes differ by one at most.
 
     ``levels``: an integer column of 0 to ``2**bits - 1`` for each dimension. ``slot`` counts a shard's rows from 0.
+    Rows of one place that are equal in ``alike`` stay together, but where the equal sizes of the shards part them.
     """
     if 1 << bits * len(levels) > MOST_PLACES:
         raise ValueError(f"{len(levels)} dimensions of {1 << bits} levels are more than {MOST_PLACES} places")
@@ -74,7 +79,11 @@ def assign_shards(rows: DataFrame, levels: list[Column], shards: int, bits: int
         F.struct("*").alias("row"),
         F.get(F.split(F.lit(curve), ",").cast("array<int>"), cell).alias("place"),
         F.xxhash64(F.struct("*")).alias("mark"),
-    ).withColumn("part", F.pmod("mark", F.lit(SPREAD)))
+        F.lit(0).alias("group") if alike is None else F.xxhash64(alike).alias("group"),
+    )
+    # Rows that are alike share a run of parts, several so that no task gets all rows of one text.
+    runs = 1 if alike is None else SPREAD // SPLIT
+    placed = placed.withColumn("part", F.pmod("group", F.lit(runs)) * (SPREAD // runs) + F.pmod("mark", F.lit(SPREAD // runs)))
     counts = placed.groupBy("place", "part").agg(F.count("*").alias("n"))
     places = counts.groupBy("place").agg(F.sum("n").alias("n"))
     whole = Window.orderBy("place")  # at most MOST_PLACES rows
@@ -85,7 +94,7 @@ def assign_shards(rows: DataFrame, levels: list[Column], shards: int, bits: int
     offsets = counts.withColumn("inside", F.sum("n").over(within) - F.col("n")).join(F.broadcast(places), "place").select(
         "place", "part", (F.col("earlier") + F.col("inside")).alias("offset"), "total"
     )
-    order = Window.partitionBy("place", "part").orderBy("mark")
+    order = Window.partitionBy("place", "part").orderBy("group", "mark")
     ranked = placed.withColumn("rank", F.row_number().over(order)).join(F.broadcast(offsets), ["place", "part"]).select(
         "row", (F.col("offset") + F.col("rank") - 1).alias("rank"), "total"
     )

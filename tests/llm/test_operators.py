@@ -83,6 +83,14 @@ def test_shards_are_even(spark, count):
     assert max(sizes) - min(sizes) <= 1
 
 
+def test_equal_texts_share_a_shard(spark):
+    texts = [f"text {i % 150}" for i in range(600)] + ["common"] * 300
+    rows = sharding.assign_shards(_docs(spark, texts), [F.lit(0)], 6, alike=F.col("text")).select("row.text", "shard").distinct()
+    spread = {r.text: r["count"] for r in rows.groupBy("text").count().collect()}
+    # Each of the five edges between shards can part the texts of one run of parts, a sixteenth of them all.
+    assert sum(n > 1 for text, n in spread.items() if text != "common") <= 5 * 150 * sharding.SPLIT // sharding.SPREAD + 5
+
+
 def _slow_fingerprint(text: str | None) -> int:
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").encode().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
