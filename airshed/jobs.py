@@ -277,9 +277,7 @@ def backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- landed responses -----------------------------------------------------
 
 def _ingest(spark: SparkSession, responses: DataFrame, feed, name: str) -> DataFrame:
-    good, bad = payloads.parse_history(responses, feed)
-    out = work_path(spark, f"{name}-ingest")
-    return ingest_plans.write_ingest(good, bad, out)
+    return ingest_plans.ingest_history(responses, feed, work_path(spark, f"{name}-ingest"))
 
 
 def ingest_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,7 +475,7 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return shap.importance(shap_values(spark, data_dir))
 
 
-def stream_daily_features(spark: SparkSession, data_dir: str, delay: str = "11 days") -> DataFrame:
+def stream_daily_features(spark: SparkSession, data_dir: str, delay: str = daily_stream.LATENESS) -> DataFrame:
     """Feature rows built by the streaming job over both hourly feeds, after every day has closed."""
     cat = Catalog(spark, data_dir)
     return daily_stream.stream_daily_features(

@@ -58,8 +58,9 @@ def correlation_matrix(daily: DataFrame, columns: list[str] | None = None) -> Da
     columns = columns or DAILY_COLUMNS
     pairs = [(x, y) for i, x in enumerate(columns) for j, y in enumerate(columns) if j >= i]
     sums = _pair_sums(daily, pairs).withColumn("r", _pearson())
-    mirrored = sums.filter(F.col("x") != F.col("y")).select(KEY, F.col("y").alias("x"), F.col("x").alias("y"), "r")
-    return sums.select(KEY, "x", "y", "r").unionByName(mirrored)
+    # One aggregate gives both directions of a pair.
+    there, back = F.struct("x", "y", "r"), F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "r")
+    return sums.select(KEY, F.inline(F.when(F.col("x") == F.col("y"), F.array(there)).otherwise(F.array(there, back))))
 
 
 def target_correlations(daily: DataFrame, target: str = "us_aqi", columns: list[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,3 +58,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new folder path, unique to this call, below the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "airshed", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and returns its copy in the reliable checkpoint folder.
+
+    The rows are cached first, so writing the checkpoint reads the cache
+    instead of running the plan a second time.
+    """
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out

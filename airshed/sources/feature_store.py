@@ -4,18 +4,15 @@ The table keeps ``written_at`` on every row; readers take the latest write of
 each ``(station_id, date)``. Writes:
 
 * ``load`` replaces the whole table and fails if a key repeats.
-* ``upsert`` replaces rows by key. Only the date partitions it touches are
-  rewritten: the merged partitions are staged first, then swapped in with a
-  dynamic partition overwrite, so readers of other dates are unaffected and a
-  failed job leaves the table as it was. Rows equal to the stored current row
-  are skipped, so a rerun leaves the table unchanged.
+* ``upsert`` replaces rows by key. Only date partitions with a changed row are
+  rewritten: they are merged first, then swapped in with a dynamic partition
+  overwrite, so readers of other dates are unaffected and a failed job leaves
+  the table as it was. Rows equal to the stored current row are skipped, so a
+  rerun writes nothing.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +20,7 @@ from pyspark.sql import types as T
 from airshed.functions.dates import instant_literal
 from airshed.operators.features import current_features
 from airshed.schema import FEATURE_ROW_COLUMNS, KEY
+from airshed.session import materialise
 
 
 def feature_schema(with_written_at: bool = True) -> T.StructType:
@@ -107,41 +105,35 @@ class FeatureStore:
     def upsert(self, rows: DataFrame, written_at=None) -> DataFrame:
         """Replace stored rows by (station_id, date) with ``rows``; returns the rows written.
 
-        The incoming rows are staged first, so their dates are known before the
-        table is read: only those date partitions are scanned, compared and
-        rewritten. The staged copy is checked for repeated keys by an aggregate
-        over its two key columns, so the rows themselves are never shuffled for it.
+        The incoming rows are computed first, so their dates are known before the table is read: only those
+        date partitions are scanned and compared, and only those with a changed row are rewritten. Intermediate
+        rows live in the session's checkpoint folder, nothing is left beside the table.
         """
         stamp = instant_literal(written_at) if written_at is not None else F.current_timestamp()
-        staging = os.path.join(self.path + "._staging", uuid.uuid4().hex[:12])
-        rows.select(*FEATURE_ROW_COLUMNS).withColumn("written_at", stamp).write.mode("overwrite").parquet(
-            staging + "/incoming"
-        )
-        incoming = self.spark.read.schema(feature_schema()).parquet(staging + "/incoming").select(*STORED_COLUMNS)
+        incoming = materialise(rows.select(*FEATURE_ROW_COLUMNS).withColumn("written_at", stamp))
+        written = incoming.select(*FEATURE_ROW_COLUMNS)
         if not incoming.groupBy(KEY, "date").count().filter(F.col("count") > 1).isEmpty():
             raise ValueError("feature rows repeat a (station_id, date) key; nothing was written to the table")
-        # One value per day of the run: bounded by the run's span, not by the data.
-        dates = [r[0] for r in incoming.select("date").distinct().collect()]
-        if not dates:
-            return incoming.select(*FEATURE_ROW_COLUMNS)
-        touched = self.stored().filter(F.col("date").isin(dates))
-        if touched.isEmpty():
-            # Nothing stored on these dates: the incoming rows are the new partitions.
-            self._write(incoming, self.path, "overwrite", dynamic=True)
-            return incoming.select(*FEATURE_ROW_COLUMNS)
+        touched = self._on_dates_of(incoming)
         current = current_features(touched).select(*FEATURE_ROW_COLUMNS)
         same = F.lit(True)
         for c in FEATURE_ROW_COLUMNS:
             same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
         key_match = (F.col(f"n.{KEY}") == F.col(f"o.{KEY}")) & (F.col("n.date") == F.col("o.date"))
-        changed = (
+        changed = materialise(
             incoming.alias("n")
             .join(current.alias("o"), key_match, "left")
             .filter(~F.coalesce(same, F.lit(False)))
             .select(*[F.col(f"n.{c}").alias(c) for c in STORED_COLUMNS])
         )
-        kept = touched.join(changed.select(KEY, "date"), [KEY, "date"], "left_anti")
-        self._write(kept.unionByName(changed), staging + "/merged", "overwrite")
-        merged = self.spark.read.schema(feature_schema()).parquet(staging + "/merged").select(*STORED_COLUMNS)
+        if changed.isEmpty():
+            return written
+        kept = self._on_dates_of(changed).join(changed.select(KEY, "date"), [KEY, "date"], "left_anti")
+        # The rows kept are read from the partitions that the write replaces, so they are computed before it.
+        merged = changed if kept.isEmpty() else materialise(kept.unionByName(changed))
         self._write(merged, self.path, "overwrite", dynamic=True)
-        return incoming.select(*FEATURE_ROW_COLUMNS)
+        return written
+
+    def _on_dates_of(self, rows: DataFrame) -> DataFrame:
+        # One value per day of the run: bounded by the run's span, not by the data.
+        return self.stored().filter(F.col("date").isin([r[0] for r in rows.select("date").distinct().collect()]))

@@ -33,6 +33,10 @@ from airshed.schema import FEATURE_ROW_COLUMNS, KEY, MEASURES, POLLUTION_MEASURE
 from airshed.sources.feature_store import FeatureStore
 
 
+#: Corrections can arrive more than 14 days after the reading's hour.
+LATENESS = "16 days"
+
+
 def _source_path(spark: SparkSession, path: str) -> str:
     """The file source lists folders; a single file is named by a glob that matches only it."""
     jvm = spark.sparkContext._jvm
@@ -82,7 +86,7 @@ def _feature_rows_for(store: FeatureStore, days: DataFrame) -> DataFrame:
 
 
 def run_daily_feature_stream(spark: SparkSession, weather_path: str, pollution_path: str, store: FeatureStore,
-                             checkpoint: str, delay: str = "11 days"):
+                             checkpoint: str, delay: str = LATENESS):
     """Processes all available readings (``availableNow``) and upserts every closed day.
 
     Returns the final watermark as a UTC datetime, or None when no batch ran.
@@ -126,7 +130,7 @@ def close_open_days(weather: DataFrame, pollution: DataFrame, store: FeatureStor
 
 
 def stream_daily_features(spark: SparkSession, data_dir: str, weather: DataFrame, pollution: DataFrame,
-                          work_dir: str, delay: str = "11 days") -> DataFrame:
+                          work_dir: str, delay: str = LATENESS) -> DataFrame:
     """Runs the stream over the landed feeds, flushes the open days and returns the feature table."""
     store = FeatureStore(spark, os.path.join(work_dir, "features"))
     watermark = run_daily_feature_stream(

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from airshed.sources.backfill_plan import missing_pieces, range_pieces
+from airshed.plans.ingest import ingest_history
 from airshed.sources.payloads import POLLUTION, WEATHER, bad_responses, parse_history, validated
 
 SCHEMA = ("response_id long, station_id long, kind string, range_start long, range_end long, "
@@ -69,3 +70,14 @@ def test_missing_pieces_ignore_failed_and_foreign_ranges(spark):
     left = sorted(r["piece"] for r in missing_pieces(plan, resp).collect())
     assert left == [2, 3]
     assert plan.agg(F.max("piece_end")).first()[0] == 1209700
+
+
+def test_ingest_parts_readings_from_rejected_responses(spark, tmp_path):
+    df = _responses(spark, [(200, GOOD), (500, GOOD), (200, "{"), (200, "{}")])
+    good, bad = parse_history(df, WEATHER)
+    for _ in range(2):
+        found = ingest_history(df, WEATHER, str(tmp_path / "ingest"))
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, good.collect()))
+        quarantine = spark.read.parquet(str(tmp_path / "ingest" / "rejected=true")).select(*bad.columns)
+        assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, bad.collect())) and bad.count() == 2
+    assert ingest_history(df.limit(0), WEATHER, str(tmp_path / "nothing")).collect() == []

@@ -114,3 +114,21 @@ def test_rebuilt_late_days_equal_a_fresh_build(spark, sf001, tmp_path):
     snapshot = {tuple(r) for r in store.stored().collect()}
     rebuild_late_days(w, p, store)
     assert {tuple(r) for r in store.stored().collect()} == snapshot
+
+
+def test_unchanged_rows_write_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([(s, dt.date(2024, 1, d)) for s in (1, 2) for d in (1, 2)], "station_id long, date date")
+    rows = rows.withColumns({c: F.lit(1).cast("long" if c == "month" else "double") for c in FEATURE_ROW_COLUMNS[2:]})
+    store = FeatureStore(spark, str(tmp_path / "t"))
+    store.upsert(rows)
+
+    def files():
+        return {str(f): f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+
+    before = files()
+    assert len(_rows_as_set(store.upsert(rows))) == 4 and files() == before
+    changed = rows.withColumn("temp", F.when((F.col("station_id") == 1) & (F.dayofmonth("date") == 2), 5.0).otherwise(1.0))
+    assert len(_rows_as_set(store.upsert(changed))) == 4
+    # Only the date with a changed row was written anew, and nothing lies beside the table.
+    assert {f for f in before if f not in files()} == {f for f in before if "2024-01-02" in f}
+    assert [f.name for f in tmp_path.iterdir()] == ["t"] and _rows_as_set(store.current()) == _rows_as_set(changed)

@@ -20,10 +20,10 @@ START = 1735689600  # 2025-01-01 00:00:00 UTC
 HOURS = 21 * 24
 
 
-def _readings(spark):
+def _readings(spark, hours=HOURS):
     weather, pollution = [], []
     for station in (1, 2):
-        for h in range(HOURS):
+        for h in range(hours):
             if station == 2 and 100 <= h < 130:
                 continue  # a gap of more than a day
             dt = START + h * 3600
@@ -70,3 +70,19 @@ def test_stream_with_restart_equals_batch(spark, tmp_path):
     want = {tuple(r) for r in feature_rows(daily_aqi(w, p)).collect()}
     assert {r[:2] for r in got} == {r[:2] for r in want}
     assert got == want
+
+
+def test_a_reading_15_days_late_still_counts(spark, tmp_path):
+    w, p = _readings(spark, 40 * 24)
+    late, cut = START + 15 * 86400 + 7 * 3600, START + 30 * 86400 + 3600
+    store, checkpoint = FeatureStore(spark, str(tmp_path / "table")), str(tmp_path / "checkpoint")
+    folders = {"weather": w, "pollution": p}
+    for part, landed in (("part1", (F.col("dt") < cut) & (F.col("dt") != late)), ("part2", (F.col("dt") >= cut) | (F.col("dt") == late))):
+        for feed, df in folders.items():
+            df.filter(landed).coalesce(1).write.parquet(str(tmp_path / feed / part))
+        watermark = run_daily_feature_stream(spark, *[str(tmp_path / feed / "*") for feed in folders], store, checkpoint)
+    # Without the flush of open days: the day itself, and days whose lags reach it, were closed by the stream.
+    closed = F.col("date") < F.lit(watermark.date())
+    got = {tuple(r) for r in store.current().select(*FEATURE_ROW_COLUMNS).filter(closed).collect()}
+    assert got == {tuple(r) for r in feature_rows(daily_aqi(w, p)).filter(closed).collect()}
+    assert max(r[1] for r in got).isoformat() == "2025-01-23"
