@@ -42,6 +42,10 @@ _NO_LETTER[ord("a") : ord("z") + 1] = False
 _NO_LETTER[128:] = False
 
 
+#: The models fitted at once, of all training rows and of either half: their two kinds of counts, and the texts behind them.
+_MODELS = [((4, 5), "texts"), ((0, 1), "texts0 + texts1"), ((2, 3), "texts2 + texts3")]
+
+
 def _slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slot of every word, and each text's first word."""
     data = _LOWER[data]
@@ -62,19 +66,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["slot", "kind", "n", "texts"])
 
 
-def _comparison(rows: np.ndarray, totals: np.ndarray, texts: np.ndarray, all_texts: float) -> np.ndarray:
-    """For each slot, its log-probability as toxic less that as ordinary text.
+def comparison(kinds: tuple[int, int], totals: dict[int, np.ndarray], texts: str, all_texts: float) -> Column:
+    """A slot's log-probability as toxic text less that as ordinary text, from its counts ``n<kind>``.
 
-    ``rows``: counts by slot and class; ``totals``: by class, all words, slots, slots counted once and twice.
+    ``totals``: by kind, all words, slots, slots counted once and twice. ``texts``: in how many texts the slot's words
+    occur. Words that tell nothing clear compare as equal.
     """
-    if not totals[:, 0].all():
-        return np.zeros(len(rows))
-    words, slots, once, twice = totals.T
-    discount = np.where((once > 0) & (twice > 0), once / np.maximum(once + 2 * twice, 1), 0.5)
-    shared = texts / all_texts
-    own = (np.maximum(rows - discount, 0) + (discount * slots)[None] * shared[:, None]) / words
-    found = np.log(own[:, 1]) - np.log(own[:, 0])
-    return np.where(found >= CLEAR, found, 0)
+    if not all(totals[kind][0] for kind in kinds):
+        return F.lit(0.0)
+    shared, logs = F.expr(texts) / all_texts, []
+    for kind in kinds:
+        words, slots, once, twice = map(float, totals[kind])
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        own = F.greatest(F.col(f"n{kind}") - discount, F.lit(0.0))
+        logs.append(F.log((own + discount * slots * shared) / words))
+    found = logs[1] - logs[0]
+    return F.when((shared > 0) & (found >= CLEAR), found).otherwise(0.0)
 
 
 def _measures(texts: pa.Array, table: np.ndarray) -> np.ndarray:
@@ -122,30 +129,26 @@ def fit(training: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> Toxici
         .withColumns({"n4": F.expr("n0 + n2"), "n5": F.expr("n1 + n3"), "texts": F.expr("texts0 + texts1 + texts2 + texts3")})
         .persist()
     )
-    totals = counts.agg(
+    found = counts.agg(
         *[
             F.coalesce(F.sum(value.cast("long")), F.lit(0))
             for kind in range(6)
             for n in [F.col(f"n{kind}")]
             for value in (n, n > 0, n == 1, n == 2)
         ],
-        *[F.coalesce(F.sum(x), F.lit(0)) for x in ("texts", "texts0 + texts1", "texts2 + texts3") for x in [F.expr(x)]],
+        *[F.coalesce(F.sum(F.expr(texts)), F.lit(0)) for _, texts in _MODELS],
     ).first()
-    kept = counts.filter(F.col("texts") >= LEAST_TEXTS).toArrow()
+    totals = dict(enumerate(np.array(found[:24]).reshape(6, 4)))
+    # Slot numbers and values only, of slots that tell the classes apart.
+    values = counts.filter(F.col("texts") >= LEAST_TEXTS).select("slot", *[
+        comparison(kinds, totals, texts, all_texts).cast("float").alias(f"m{k}")
+        for k, ((kinds, texts), all_texts) in enumerate(zip(_MODELS, found[24:]))
+    ]).filter("m0 + m1 + m2 > 0").toArrow()
     counts.unpersist()
-    column = {name: kept.column(name).to_numpy() for name in kept.column_names}
-    sums, texts = np.array(totals[:24], float).reshape(6, 4), np.array(totals[24:], float)
-
-    def table(kinds: tuple[int, int], of: np.ndarray, total: float) -> np.ndarray:
-        found = np.zeros(1 << SLOT_BITS, np.float16)
-        own = np.column_stack([column[f"n{kind}"] for kind in kinds])
-        known = of > 0
-        found[column["slot"][known]] = _comparison(own[known], sums[list(kinds)], of[known], total)
-        return found
-
-    halves = [
-        table((2 * k, 2 * k + 1), column[f"texts{2 * k}"] + column[f"texts{2 * k + 1}"], texts[1 + k]) for k in (0, 1)
-    ]
+    tables = np.zeros((len(_MODELS), 1 << SLOT_BITS), np.float16)
+    for k, table in enumerate(tables):
+        table[values.column("slot").to_numpy()] = values.column(f"m{k}").to_numpy()
+    whole, halves = tables[0], tables[1:]
 
     @F.arrow_udf("array<double>")
     def unseen(texts: pa.Array, kind: pa.Array) -> pa.Array:
@@ -159,5 +162,4 @@ def fit(training: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> Toxici
     labels = sample.column("kind").to_numpy() % 2
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel(np.zeros(1 << SLOT_BITS, np.float16), np.array([0.0, 0.0, -1e9]))
-    weights = logistic.fit(np.array(sample.column("m").to_pylist()), labels)
-    return ToxicityModel(table((4, 5), column["texts"], texts[0]), weights)
+    return ToxicityModel(whole, logistic.fit(np.array(sample.column("m").to_pylist()), labels))

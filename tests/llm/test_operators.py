@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -335,6 +336,30 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(r.p < 1e-6 for r in _docs(spark, ODD).select(nothing.probability("text").alias("p")).collect())
 
 
+def test_word_comparisons_equal_brute_force(spark):
+    pick = random.Random(4)
+    texts = [(k, " ".join(pick.choices([*WORDS, *(["vile", "Scum"] if k % 3 == 0 else []), f"rare{chr(97 + k % 26)}"], k=30)), int(k % 3 == 0)) for k in range(60)]
+    model = toxicity.fit(spark.createDataFrame(texts, "doc_id long, text string, toxic int"))
+    words = {label: [w for _, t, toxic in texts if toxic == label for w in t.lower().split()] for label in (0, 1)}
+    spread = Counter(w for _, t, _ in texts for w in set(t.lower().split()))
+    logs = {}
+    for label, said in words.items():
+        counts = Counter(said)
+        once, twice = (list(counts.values()).count(n) for n in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        for word, n in spread.items():
+            share = n / spread.total()
+            logs[word, label] = np.log((max(counts[word] - discount, 0) + discount * len(counts) * share) / len(said))
+        assert sum(np.exp(logs[word, label]) for word in spread) == pytest.approx(1)  # the discount's mass is all given back
+    for word in spread:
+        raw = np.frombuffer(word.encode(), np.uint8)
+        slot = toxicity._slots(raw, np.array([0, len(raw)]))[0][0]
+        found = logs[word, 1] - logs[word, 0]
+        clear = found >= toxicity.CLEAR and spread[word] >= toxicity.LEAST_TEXTS
+        assert clear == (word in ("vile", "scum"))
+        assert model.table[slot] == pytest.approx(found if clear else 0, abs=0.01)
+
+
 def test_quality_on_held_out_texts(spark):
     texts = [_prose(k, 30) + "\n" + ("| 1 | %% | $$ |" * 5 if k % 3 == 0 else _prose(k + 999, 15)) + "\n" + _prose(k + 500, 30) for k in range(300)]
     rows = _docs(spark, texts).withColumn("quality", (F.col("doc_id") % 3 != 0).cast("int"))
