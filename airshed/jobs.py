@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 from airshed.functions.dates import day_bounds, day_start_epoch
 from airshed.operators import daily as daily_ops
 from airshed.operators import features as feat
-from airshed.operators import fills, hourly, lags, series, stats
+from airshed.operators import as_known, clean_hourly, fills, hourly, lags, restated, series, stats
 from airshed.schema import DAILY_COLUMNS, KEY
 from airshed.plans import features as feature_plans
 from airshed.plans import forecast
+from airshed.plans import forecast_quality
 from airshed.plans import ingest as ingest_plans
+from airshed.plans import nightly
 from airshed.plans import training
 from airshed.models import shap
 from airshed.streaming import daily_stream
 from airshed.sources import backfill_plan, csv_io, payloads
 from airshed.session import work_path
+from airshed.sources.change_table import ChangeTable
 from airshed.sources.feature_store import FeatureStore
+from airshed.sources.forecast_store import ForecastStore
 from airshed.sources.provider import Provider, RecordedProvider
 from airshed.sources.registry import ModelRegistry, latest_versions
 from airshed.sources.tables import Catalog
+from airshed.sources.training_sets import TrainingSets
 
 RUN_DAY = "2025-10-26"
 AS_OF = "2025-10-26 12:00:00"
@@ -202,6 +207,15 @@ def aqi_band_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.band_days(_daily(Catalog(spark, data_dir)))
 
 
+def restate_index(spark: SparkSession, data_dir: str, bands_path: str | None = None) -> DataFrame:
+    """The index history with concentrations in the bands' own units, next to the index as stored.
+
+    ``bands_path``: a Parquet table of bands and units in place of the US ones (see ``operators.restated``).
+    """
+    daily = _daily(Catalog(spark, data_dir))
+    return restated.restate_index(daily, spark.read.parquet(bands_path) if bands_path else restated.us_bands(spark))
+
+
 def worst_stations(spark: SparkSession, data_dir: str, first_day="2025-01-01", last_day="2025-03-31",
                    k: int = 10) -> DataFrame:
     """The ``k`` stations with the highest mean daily index over an inclusive date range."""
@@ -215,6 +229,16 @@ def worst_stations(spark: SparkSession, data_dir: str, first_day="2025-01-01", l
     return stats.worst_stations(daily, first_day, last_day, k)
 
 
+def clean_hourly_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores one clean row per station and clock hour in ``out_dir``, and beside it the impossible values set aside."""
+    cat = Catalog(spark, data_dir)
+    feeds = cat.weather_hourly(), cat.pollution_hourly()
+    out_dir = out_dir or work_path(spark, "clean-hourly")
+    aside = clean_hourly.impossible_values(*feeds)
+    ChangeTable(spark, f"{out_dir}/set_aside", aside.columns).merge(aside)
+    return ChangeTable(spark, f"{out_dir}/hourly", [KEY, "hour"]).merge(clean_hourly.clean_hourly(*feeds))
+
+
 # --- stored feature table -------------------------------------------------
 
 def _current(cat: Catalog) -> DataFrame:
@@ -361,6 +385,13 @@ def rebuild_late_days(spark: SparkSession, data_dir: str, store_path: str) -> Da
     return feature_plans.rebuild_late_days(cat.weather_hourly(), cat.pollution_hourly(), FeatureStore(spark, store_path))
 
 
+def point_in_time_training_set(spark: SparkSession, data_dir: str, sets_dir: str | None = None,
+                               version: str = "v1") -> DataFrame:
+    """Stores, under a version name, each day's features as known that noon with the index of the following days."""
+    sets = TrainingSets(spark, sets_dir or work_path(spark, "training-sets"))
+    return sets.save(version, as_known.point_in_time_rows(Catalog(spark, data_dir).daily_features()))
+
+
 # --- models ---------------------------------------------------------------
 
 def _fit_query(kind: str):
@@ -432,8 +463,11 @@ def forecast_feed_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_forecast(spark: SparkSession, data_dir: str, registry_root: str, as_of=AS_OF,
                        name: str = "aqi_model") -> DataFrame:
     """Three-day recursive forecast per station with the latest registered model."""
-    cat = Catalog(spark, data_dir)
     _, model, features = ModelRegistry(spark, registry_root).load_latest(name)
+    return _station_forecast(Catalog(spark, data_dir), model, features, as_of)
+
+
+def _station_forecast(cat: Catalog, model, features: list[str], as_of) -> DataFrame:
     current = _current(cat)
     today = forecast.today_estimate(cat.weather_hourly(), cat.pollution_hourly(), current, as_of)
     inputs = forecast.forecast_inputs(cat.weather_responses(), cat.pollution_responses(), as_of)
@@ -448,6 +482,33 @@ def forecast_backtest(spark: SparkSession, data_dir: str, registry_root: str, fi
     return forecast.forecast_backtest(_current(cat), model, features, first_anchor, last_anchor)
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, registry_root: str, as_of=AS_OF, first_anchor="2025-09-01",
+                       last_anchor="2025-10-23", name: str = "aqi_model") -> DataFrame:
+    """The three-day forecast with a range that held in 90% of the forecasts replayed over past anchor days."""
+    cat = Catalog(spark, data_dir)
+    _, model, features = ModelRegistry(spark, registry_root).load_latest(name)
+    errors = forecast.backtest_errors(_current(cat), model, features, first_anchor, last_anchor)
+    return forecast_quality.forecast_intervals(_station_forecast(cat, model, features, as_of), errors)
+
+
+def forecast_error_sources(spark: SparkSession, data_dir: str, registry_root: str, name: str = "aqi_model") -> DataFrame:
+    """Past forecasts replayed with the provider's forecasts of the time and with perfect ones, per horizon."""
+    cat = Catalog(spark, data_dir)
+    _, model, features = ModelRegistry(spark, registry_root).load_latest(name)
+    return forecast_quality.forecast_error_sources(
+        _current(cat), cat.weather_responses(), cat.pollution_responses(), model, features
+    )
+
+
+def nightly_run(spark: SparkSession, data_dir: str, store_path: str, registry_root: str, forecasts_path: str,
+                run_day=RUN_DAY) -> DataFrame:
+    """Brings features up to date, retrains and stores the next three days' forecasts; returns the forecasts."""
+    return nightly.nightly_run(
+        Catalog(spark, data_dir), FeatureStore(spark, store_path), ModelRegistry(spark, registry_root),
+        ForecastStore(spark, forecasts_path), run_day,
+    )
+
+
 def forecast_skill_by_station(spark: SparkSession, data_dir: str, registry_root: str, first_anchor="2025-09-01",
                               last_anchor="2025-10-23", name: str = "aqi_model") -> DataFrame:
     """The replayed forecast's error per station and horizon."""

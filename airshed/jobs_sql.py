@@ -438,6 +438,55 @@ SELECT station_id, date, {_INTERP} FROM e"""
 MODEL_LOAD_LATEST = """SELECT name, version, path, metrics['mse'] AS mse, metrics['r2'] AS r2, features FROM model_versions
 QUALIFY row_number() OVER (PARTITION BY name ORDER BY version DESC) = 1"""
 
+_GRAMS = {"o3": ("48.00", 1000), "no2": ("46.01", 1), "so2": ("64.07", 1), "co": ("28.01", 1000), "pm2_5": None, "pm10": None}
+_KEPT = {"pm2_5": 10, "co": 10, "o3": 1000, "no2": 1, "so2": 1, "pm10": 1}
+
+
+def _restated_sql(p: str) -> str:
+    unit = f"{p} * 24.45 / {_GRAMS[p][0]} / {_GRAMS[p][1]}" if _GRAMS[p] else p
+    top = _num(BREAKPOINTS[p][-1][1])
+    return f"CASE WHEN {p} >= 0 THEN least(floor({unit} * {_KEPT[p]} + 1e-9) / {_KEPT[p]}, {top}) END AS {p}"
+
+
+def _index_band_sql(c: str) -> str:
+    return f"CAST(CASE WHEN {c} IS NOT NULL THEN 1 + " + " + ".join(f"({c} > {i})::INT" for i in (50, 100, 150, 200, 300, 400, 500)) + " END AS INTEGER)"
+
+
+RESTATE_INDEX = f"""WITH {DAILY_CTE},
+u AS (SELECT station_id, date, us_aqi, {", ".join(_restated_sql(p) for p in RATED_POLLUTANTS)} FROM d),
+s AS (SELECT station_id, date, us_aqi, {", ".join(f"{_sub_index_sql(p, p)} AS {p}" for p in RATED_POLLUTANTS)} FROM u),
+r AS (SELECT *, greatest({", ".join(RATED_POLLUTANTS)}) AS restated_aqi FROM s)
+SELECT station_id, date, us_aqi, {_index_band_sql("us_aqi")} AS band, restated_aqi, {_index_band_sql("round(restated_aqi, 9)")} AS restated_band,
+       list_filter([{", ".join(f"CASE WHEN {p} >= restated_aqi - 1e-6 THEN '{p}' END" for p in sorted(RATED_POLLUTANTS))}], lambda x: x IS NOT NULL) AS pollutants
+FROM r"""
+
+
+def _settled_sql(table: str, c: str) -> str:
+    top = " AND v <= 100" if c == "humidity" else ""
+    return f"""SELECT station_id, dt, '{c}' AS measure, v FROM (SELECT station_id, dt, ingested_at, {c} AS v FROM {table})
+WHERE v >= 0 AND isfinite(v){top} QUALIFY row_number() OVER (PARTITION BY station_id, dt ORDER BY ingested_at DESC, v DESC) = 1"""
+
+
+_FEED_OF = {c: "weather_hourly" if c in ("temp", "humidity", "wind_speed") else "pollution_hourly" for c in _M.split(", ")}
+CLEAN_HOURLY_TABLE = f"""WITH s AS ({" UNION ALL ".join(f"({_settled_sql(t, c)})" for c, t in _FEED_OF.items())}
+UNION ALL SELECT station_id, dt, NULL, NULL FROM weather_hourly UNION ALL SELECT station_id, dt, NULL, NULL FROM pollution_hourly)
+SELECT station_id, make_timestamp((dt - dt % 3600) * 1000000) AS hour,
+       {", ".join(f"avg(v) FILTER (WHERE measure = '{c}') AS {c}" for c in _FEED_OF)}
+FROM s GROUP BY 1, 2"""
+
+_FEATURES = "date, " + _D + ", " + ", ".join(f"{p}_lag_{k}_day" for p, _ in LAG_SOURCES for k in LAG_STEPS) + ", month"
+POINT_IN_TIME_TRAINING_SET = f"""WITH {CURRENT_CTE},
+t AS (SELECT DISTINCT station_id, CAST(date + CAST(i AS INTEGER) AS DATE) AS issued_on FROM daily_features, range(1, 10) r(i)),
+k AS (SELECT t.issued_on, f.* FROM t JOIN daily_features f ON f.station_id = t.station_id AND f.date < t.issued_on
+        AND f.date > t.issued_on - 10 AND f.written_at <= t.issued_on + INTERVAL 12 HOUR
+      QUALIFY row_number() OVER (PARTITION BY t.station_id, t.issued_on, f.date ORDER BY f.written_at DESC) = 1),
+c AS (SELECT * FROM k WHERE COLUMNS(*) IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY station_id, issued_on ORDER BY date DESC) = 1)
+SELECT c.station_id, c.issued_on, {", ".join("c." + x for x in _FEATURES.split(", "))},
+       l1.us_aqi AS label_1_day, l2.us_aqi AS label_2_day, l3.us_aqi AS label_3_day
+FROM c {" ".join(f"LEFT JOIN cur l{h} ON l{h}.station_id = c.station_id AND l{h}.date = c.issued_on + {h}" for h in (1, 2, 3))}
+WHERE coalesce(l1.us_aqi, l2.us_aqi, l3.us_aqi) IS NOT NULL"""
+
 DUCKDB_STATEMENTS: dict[str, str] = {
     "hourly_join": HOURLY_JOIN,
     "daily_aqi": DAILY_AQI,
@@ -488,4 +537,7 @@ DUCKDB_STATEMENTS: dict[str, str] = {
     "feature_table_current": FEATURE_TABLE_CURRENT,
     "latest_feature_row": LATEST_FEATURE_ROW,
     "linear_interpolate": LINEAR_INTERPOLATE,
+    "restate_index": RESTATE_INDEX,
+    "clean_hourly_table": CLEAN_HOURLY_TABLE,
+    "point_in_time_training_set": POINT_IN_TIME_TRAINING_SET,
 }

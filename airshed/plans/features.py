@@ -12,12 +12,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.dates import day_bounds, day_start_epoch, parse_day
+from airshed.functions.dates import SECONDS_PER_DAY, day_bounds, day_start_epoch, parse_day
 from airshed.operators.daily import DAILY_ROW_COLUMNS, daily_aqi
 from airshed.operators.features import complete_rows
 from airshed.operators.hourly import day_slice, late_reading_reruns
 from airshed.operators.lags import with_bounded_row_lags, with_month, with_row_lags
 from airshed.schema import FEATURE_ROW_COLUMNS, KEY
+from airshed.session import materialise
 from airshed.sources.feature_store import FeatureStore
 
 
@@ -91,12 +92,13 @@ def catchup_feature_rows(weather: DataFrame, pollution: DataFrame, current: Data
         first_day = earliest + _dt.timedelta(days=1)
     lo = day_start_epoch(first_day)
     _, hi = day_bounds(day)
-    new = (
-        daily_aqi(day_slice(weather, lo, hi), day_slice(pollution, lo, hi))
-        .join(last, KEY)
-        .filter(F.col("date") > F.col("_last"))
-        .select(*DAILY_ROW_COLUMNS)
-    )
+
+    def missing(feed: DataFrame) -> DataFrame:
+        # Each station's own missing days only: one station far behind must not make all others read that far back.
+        own = day_slice(feed, lo, hi).join(last, KEY)
+        return own.filter(F.col("dt") >= (F.unix_date("_last").cast("long") + 1) * SECONDS_PER_DAY).drop("_last")
+
+    new = daily_aqi(missing(weather), missing(pollution))
     history = (
         current.join(last, KEY)
         .filter(F.col("date") > F.date_sub(F.col("_last"), lookback_days))
@@ -121,13 +123,19 @@ def feature_catchup(weather: DataFrame, pollution: DataFrame, store: FeatureStor
 
 
 def rebuild_late_days(weather: DataFrame, pollution: DataFrame, store: FeatureStore,
-                      run_delay_seconds: int = 3600) -> DataFrame:
+                      run_delay_seconds: int = 3600, last_day=None) -> DataFrame:
     """Rebuilds and upserts the rows of all station-days that late readings have made outdated; returns them.
 
     Lags count rows over each station's whole daily series, built from all
     readings landed by now, never from stored rows. A day without joined
-    readings gives no row, and its stored row stays.
+    readings gives no row, and its stored row stays. Days after ``last_day``
+    are left alone.
     """
     outdated = late_reading_reruns(weather, pollution, run_delay_seconds)
-    rows = feature_rows(daily_aqi(weather, pollution)).join(outdated, [KEY, "date"], "left_semi")
+    if last_day is not None:
+        outdated = outdated.filter(F.col("date") <= F.lit(parse_day(last_day)))
+    outdated = materialise(outdated)
+    stations = outdated.select(KEY).distinct()
+    daily = daily_aqi(weather.join(stations, KEY, "left_semi"), pollution.join(stations, KEY, "left_semi"))
+    rows = feature_rows(daily).join(outdated, [KEY, "date"], "left_semi")
     return store.upsert(rows)

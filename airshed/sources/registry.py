@@ -92,6 +92,13 @@ class ModelRegistry:
             raise LookupError(f"no registered version of {name}")
         return row["version"], self.model_path(row["path"]), list(row["features"])
 
+    def load(self, name: str, version: int):
+        """(model, features) of one registered version of ``name``."""
+        row = self.versions().filter((F.col("name") == name) & (F.col("version") == version)).first()
+        if row is None:
+            raise LookupError(f"no version {version} of {name}")
+        return PipelineModel.load(self.model_path(row["path"])), list(row["features"])
+
     def load_latest(self, name: str):
         version, path, features = self.latest(name)
         return version, PipelineModel.load(path), features
