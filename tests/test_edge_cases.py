@@ -14,7 +14,7 @@ from airshed.functions.aqi import sub_index, us_aqi
 from airshed.operators.daily import daily_aqi, daily_means
 from airshed.operators.features import chronological_split, holdout_size
 from airshed.operators.fills import fill_forward_backward, linear_interpolate, trailing_mean
-from airshed.operators.hourly import hourly_join, station_month_health
+from airshed.operators.hourly import hourly_join, station_month_health, unmatched_hours
 from airshed.operators.lags import with_calendar_lags, with_row_lags
 from airshed.operators.stats import autocorrelation, correlation_matrix
 from airshed.plans.training import regression_metrics
@@ -221,3 +221,13 @@ def test_autocorrelation_one_to_five(spark):
 def test_round_half_to_even(spark):
     out = spark.createDataFrame([(100.5,), (101.5,)], "p double").select(F.bround("p", 0).cast("long").alias("r"))
     assert [r["r"] for r in out.collect()] == [100, 102]
+
+
+def test_unmatched_hours_stay_spread_over_all_shuffle_partitions(spark):
+    weather = spark.createDataFrame([(1, 0), (1, 60), (1, 60), (None, 60)], "station_id long, dt long")
+    pollution = spark.createDataFrame([(1, 0), (2, 60), (None, 60)], "station_id long, dt long")
+    found = unmatched_hours(weather, pollution)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("pollution", 2, 60, 1), ("pollution", None, 60, 1), ("weather", 1, 60, 2), ("weather", None, 60, 1),
+    ]
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
