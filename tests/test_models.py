@@ -28,6 +28,12 @@ def test_linear_recovers_planted_coefficients(planted):
     assert lr.intercept == pytest.approx(2.0, abs=1e-6)
 
 
+def test_fits_run_on_few_partitions_whatever_the_training_rows_came_in(planted):
+    packed = regressors.packed(planted.repartition(40))
+    assert packed.rdd.getNumPartitions() == 1
+    assert sorted(packed.collect()) == sorted(planted.collect())
+
+
 def test_boosting_beats_the_mean_and_matches_its_trees(spark, planted, tmp_path):
     model = regressors.fit_boosting(planted, regressors.BoostingSpec(trees=10, max_depth=3), ["a", "b", "c"], "y")
     pred = model.transform(planted).select(F.col("y").alias("label"), "prediction", "a", "b", "c")
