@@ -1,9 +1,9 @@
 """Fully connected ReLU network regressor trained with Adam on Spark.
 
-Each pass over the training rows is one Spark job: every partition computes
-the summed squared-loss gradient of its rows with NumPy (``mapInPandas``),
-the per-partition sums are combined on the executors with a tree reduction,
-one gradient vector reaches the driver, and the driver takes the Adam step.
+The training rows are packed into few partitions and cached as NumPy blocks.
+Each pass over them is one Spark job: every partition computes the summed
+squared-loss gradient of its blocks, the per-partition sums are combined on
+the executors with a tree reduction, and the driver takes the Adam step.
 Weights travel to the tasks with each job; their size is fixed by the layer
 sizes, not by the data. Inputs are used unscaled.
 
@@ -20,10 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airshed.models.regressors import packed
 from airshed.schema import LABEL, MODEL_FEATURES
 
 
@@ -115,12 +117,25 @@ class MLPModel:
                            "params": [p.tolist() for p in self.params]})
 
 
+def _blocks(rows: DataFrame) -> RDD:
+    """The all-double ``rows`` as matrices of a few thousand rows each."""
+    width = len(rows.columns)
+
+    def pack(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"block": [pdf.to_numpy(dtype=np.float64).tobytes()]})
+
+    return rows.mapInPandas(pack, "block binary").rdd.map(lambda r: np.frombuffer(r["block"]).reshape(-1, width))
+
+
 def fit_mlp(train: DataFrame, spec: MLPSpec | None = None, features: list[str] = MODEL_FEATURES,
             label: str = LABEL) -> MLPModel:
     spec = spec or MLPSpec()
     feats = list(features)
-    rows = train.select(*[F.col(c).cast("double") for c in feats], F.col(label).cast("double").alias("_y")).persist()
-    n = rows.count()
+    rows = packed(train.select(*[F.col(c).cast("double") for c in feats], F.col(label).cast("double").alias("_y")))
+    blocks = _blocks(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    n = blocks.map(len).sum()
     sizes = [len(feats), *spec.hidden, 1]
     params = init_params(sizes, spec.seed)
     m = [np.zeros_like(p) for p in params]
@@ -129,23 +144,11 @@ def fit_mlp(train: DataFrame, spec: MLPSpec | None = None, features: list[str] =
     for t in range(1, spec.max_passes + 1):
         current = params
 
-        def grads(batches, current=current):
-            loss, acc = 0.0, None
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                x = pdf[feats].to_numpy(dtype=np.float64)
-                y = pdf["_y"].to_numpy(dtype=np.float64)
-                part_loss, g = gradient_sums(current, x, y)
-                loss += part_loss
-                flat = _flatten(g)
-                acc = flat if acc is None else acc + flat
-            if acc is not None:
-                yield pd.DataFrame({"loss": [loss], "grad": [acc.tolist()]})
-
-        sums = rows.mapInPandas(grads, "loss double, grad array<double>").rdd.map(
-            lambda r: (r["loss"], np.asarray(r["grad"], dtype=np.float64))
-        ).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=2)
+        def sums_of(block, current=current):
+            loss, g = gradient_sums(current, block[:, :-1], block[:, -1])
+            return loss, _flatten(g)
+
+        sums = blocks.map(sums_of).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=2)
         total_loss = sums[0] / n
         flat = sums[1] / n
         g = _unflatten(flat, params)
@@ -168,6 +171,6 @@ def fit_mlp(train: DataFrame, spec: MLPSpec | None = None, features: list[str] =
         best = min(best, total_loss)
         if stall >= spec.patience:
             break
-    rows.unpersist()
+    blocks.unpersist()
     return MLPModel(params, feats, t)
 

@@ -97,6 +97,13 @@ def test_mlp_gradient_matches_finite_differences():
             assert grads[k].ravel()[j] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-6)
 
 
+def test_mlp_blocks_hold_every_training_row_once(planted):
+    rows = planted.select("a", "b", "c", "y")
+    blocks = mlp._blocks(regressors.packed(rows.repartition(40))).collect()
+    assert len(blocks) == 1
+    assert sorted(map(tuple, np.concatenate(blocks).tolist())) == sorted(map(tuple, rows.collect()))
+
+
 def test_mlp_predictions_are_finite(planted):
     model = mlp.fit_mlp(planted, mlp.MLPSpec(hidden=(8, 4), max_passes=20), ["a", "b", "c"], "y")
     pred = model.transform(planted).select("prediction").collect()
