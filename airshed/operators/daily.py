@@ -68,6 +68,22 @@ def daily_pair_means(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     )
 
 
+def daily_pair_means_of_union(readings: DataFrame) -> DataFrame:
+    """As ``daily_pair_means``, from the readings of both feeds in one table with a ``date``.
+
+    ``from_weather`` tells the feed; measures of the other feed are null. Grouping by station and day first keeps rows
+    that already lie together by these two where they are.
+    """
+    sums = [f(c).alias(f"{name}_{c}") for c in MEASURES for f, name in ((F.sum, "s"), (F.count, "k"))]
+    seconds = readings.filter(F.col(KEY).isNotNull()).groupBy(KEY, "date", "dt").agg(
+        F.count_if("from_weather").alias("w_rows"), F.count_if(~F.col("from_weather")).alias("p_rows"), *sums
+    )
+    return seconds.filter("w_rows > 0 and p_rows > 0").groupBy(KEY, "date").agg(
+        *[_weighted_mean(c, "p_rows") for c in WEATHER_MEASURES],
+        *[_weighted_mean(c, "w_rows") for c in POLLUTION_MEASURES],
+    )
+
+
 def daily_aqi(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     """One row per station and UTC day with at least one joined pair: 11 means and ``us_aqi``."""
     return with_us_aqi(daily_pair_means(weather, pollution)).select(*DAILY_ROW_COLUMNS)

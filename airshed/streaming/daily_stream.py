@@ -1,14 +1,15 @@
 """Daily feature rows from the hourly feeds as a Structured Streaming job.
 
 Both feeds are read as streams with event time ``dt`` and a watermark delay
-(the lateness allowance). A stream-stream inner join pairs readings on the
-station and the exact second; the event time is part of the join key, so join
-state expires once the watermark passes it. A tumbling one-day window then
-averages the pairs in append mode, so each station-day is emitted once, when
-its UTC day has closed. ``foreachBatch`` adds the index and the row-counted
-lags, read from the feature table for the earlier days, and upserts the rows
-by key; the upsert skips rows equal to the stored ones, so a replayed batch
-after a restart changes nothing. Progress lives in the checkpoint folder.
+(the lateness allowance). One aggregation over their union collects the
+readings of each station and UTC day, so an open day is one entry of state
+however many readings it has; the watermark closes the day, emits it once and
+drops its state. Each closed day's readings are then paired by exact second
+and averaged as in the batch job. ``foreachBatch`` adds the index and the
+row-counted lags, read from the feature table for the earlier days, and
+upserts the rows by key; the upsert skips rows equal to the stored ones, so a
+replayed batch after a restart changes nothing. Progress lives in the
+checkpoint folder.
 
 A bounded input leaves the last days open (the watermark never passes
 them). ``close_open_days`` then builds those days in batch from the same
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from airshed.functions.aqi import us_aqi
 from airshed.functions.cleaning import nulls_for_nan
 from airshed.functions.dates import day_start_epoch
-from airshed.operators.daily import DAILY_ROW_COLUMNS, daily_aqi
+from airshed.operators.daily import DAILY_ROW_COLUMNS, daily_aqi, daily_pair_means_of_union
 from airshed.operators.hourly import day_slice
 from airshed.operators.lags import with_month, with_row_lags
 from airshed.schema import FEATURE_ROW_COLUMNS, KEY, MEASURES, POLLUTION_MEASURES, WEATHER_MEASURES
@@ -52,25 +53,33 @@ def _stream(spark: SparkSession, path: str, measures: list[str], delay: str) ->
     raw = spark.readStream.schema(schema).parquet(_source_path(spark, path))
     return nulls_for_nan(raw.select(KEY, "dt", *measures), measures).withColumn(
         "ts", F.timestamp_seconds(F.col("dt"))
-    ).withWatermark("ts", delay)
-
-
-def daily_means_stream(spark: SparkSession, weather_path: str, pollution_path: str, delay: str) -> DataFrame:
-    """Closed station-days: the 11 means of the exact-second pairs, emitted once per day."""
-    w = _stream(spark, weather_path, WEATHER_MEASURES, delay).alias("w")
-    p = _stream(spark, pollution_path, POLLUTION_MEASURES, delay).alias("p")
-    joined = w.join(
-        p,
-        (F.col(f"w.{KEY}") == F.col(f"p.{KEY}")) & (F.col("w.dt") == F.col("p.dt")) & (F.col("w.ts") == F.col("p.ts")),
-        "inner",
-    ).select(F.col(f"w.{KEY}").alias(KEY), F.col("w.ts").alias("ts"), *[F.col(c) for c in MEASURES])
+    ).withWatermark("ts", delay).select(KEY, "ts", F.struct("dt", *measures).alias("reading"))
+
+
+def closed_days_stream(spark: SparkSession, weather_path: str, pollution_path: str, delay: str) -> DataFrame:
+    """Closed station-days: the readings of either feed, emitted once per day."""
+    w = _stream(spark, weather_path, WEATHER_MEASURES, delay).withColumnRenamed("reading", "weather")
+    p = _stream(spark, pollution_path, POLLUTION_MEASURES, delay).withColumnRenamed("reading", "pollution")
     return (
-        joined.groupBy(KEY, F.window("ts", "1 day").alias("day"))
-        .agg(*[F.avg(c).alias(c) for c in MEASURES])
-        .select(KEY, F.to_date(F.col("day.start")).alias("date"), *MEASURES)
+        w.unionByName(p, allowMissingColumns=True)
+        .groupBy(KEY, F.window("ts", "1 day").alias("day"))
+        .agg(F.collect_list("weather").alias("weather"), F.collect_list("pollution").alias("pollution"))
+        .select(KEY, F.to_date(F.col("day.start")).alias("date"), "weather", "pollution")
     )
 
 
+def daily_means_of(closed: DataFrame) -> DataFrame:
+    """The 11 means of the exact-second pairs of each closed day; a day without a pair has no row."""
+    def full(feed: str, measures: list[str]):
+        def row(r):
+            values = [(r[c] if c in measures else F.lit(None).cast("double")).alias(c) for c in MEASURES]
+            return F.struct(r["dt"].alias("dt"), F.lit(feed == "weather").alias("from_weather"), *values)
+        return F.transform(feed, row)
+
+    readings = F.concat(full("weather", WEATHER_MEASURES), full("pollution", POLLUTION_MEASURES))
+    return daily_pair_means_of_union(closed.select(KEY, "date", F.inline(readings)))
+
+
 def _feature_rows_for(store: FeatureStore, days: DataFrame) -> DataFrame:
     """Lags over the stored earlier rows of the same stations plus the new days."""
     daily = days.withColumn("us_aqi", us_aqi()).select(*DAILY_ROW_COLUMNS)
@@ -93,13 +102,14 @@ def run_daily_feature_stream(spark: SparkSession, weather_path: str, pollution_p
     """
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.persist()
-        if not rows.isEmpty():
-            store.upsert(_feature_rows_for(store, rows))
-        rows.unpersist()
+        days = daily_means_of(batch).persist()
+        # Counting reads every partition of the batch once; the steps below read the means kept.
+        if days.count():
+            store.upsert(_feature_rows_for(store, days))
+        days.unpersist()
 
     query = (
-        daily_means_stream(spark, weather_path, pollution_path, delay)
+        closed_days_stream(spark, weather_path, pollution_path, delay)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)

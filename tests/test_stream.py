@@ -14,7 +14,7 @@ from airshed.plans.features import feature_rows
 from airshed.operators.daily import daily_aqi
 from airshed.schema import FEATURE_ROW_COLUMNS
 from airshed.sources.feature_store import FeatureStore
-from airshed.streaming.daily_stream import close_open_days, run_daily_feature_stream
+from airshed.streaming.daily_stream import close_open_days, closed_days_stream, run_daily_feature_stream
 
 START = 1735689600  # 2025-01-01 00:00:00 UTC
 HOURS = 21 * 24
@@ -86,3 +86,16 @@ def test_a_reading_15_days_late_still_counts(spark, tmp_path):
     got = {tuple(r) for r in store.current().select(*FEATURE_ROW_COLUMNS).filter(closed).collect()}
     assert got == {tuple(r) for r in feature_rows(daily_aqi(w, p)).filter(closed).collect()}
     assert max(r[1] for r in got).isoformat() == "2025-01-23"
+
+
+def test_an_open_day_is_one_entry_of_state_however_many_readings_it_has(spark, tmp_path):
+    w, p = _readings(spark, 3 * 24)
+    for feed, df in (("weather", w), ("pollution", p)):
+        df.coalesce(1).write.parquet(str(tmp_path / feed))
+    days = closed_days_stream(spark, str(tmp_path / "weather"), str(tmp_path / "pollution"), "16 days")
+    query = (
+        days.writeStream.format("noop").outputMode("append").option("checkpointLocation", str(tmp_path / "checkpoint"))
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]] == [2 * 3]
