@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from airshed import jobs
 from airshed.models import boosting
 from airshed.models.regressors import BoostingSpec
+from airshed.plans import training
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +52,13 @@ def test_a_constant_label_is_predicted_as_it_is(spark):
     rows = spark.createDataFrame([(float(i), 5.0) for i in range(10)], "a double, y double")
     model = boosting.fit_boosted_trees(rows, BoostingSpec(trees=3), ["a"], "y")
     assert {r.prediction for r in model.transform(rows).collect()} == {5.0}
+
+
+def test_comparison_fits_its_large_ensemble_in_few_jobs(spark, sf001):
+    rows = training.split_rows(jobs.feature_table_current(spark, sf001))
+    spark.sparkContext.setJobGroup("comparison", "large ensemble")
+    model = training.fit("deep_boosting", rows.filter("not is_test"))
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("comparison")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    rows.unpersist()
+    assert len(model.trees) == 500 and 0 < len(started) < 30
