@@ -1,11 +1,12 @@
 """Fully connected ReLU network regressor trained with Adam on Spark.
 
-The training rows are packed into few partitions and cached as NumPy blocks.
-Each pass over them is one Spark job: every partition computes the summed
-squared-loss gradient of its blocks, the per-partition sums are combined on
-the executors with a tree reduction, and the driver takes the Adam step.
-Weights travel to the tasks with each job; their size is fixed by the layer
-sizes, not by the data. Inputs are used unscaled.
+The training rows are packed into few partitions as NumPy blocks. Up to
+``ROWS_PER_TASK`` rows one task works through a pass faster than Spark starts
+a job, so such a fit is a single job. More rows are spread and cached: each
+pass is then a job in which every partition sums the squared-loss gradient of
+its blocks, and the driver takes the Adam step. Weights travel to the tasks
+with each job; their size is fixed by the layer sizes, not by the data.
+Inputs are used unscaled.
 
 Defaults mirror a common library regressor: hidden layers 128, 64, 32, Adam
 with learning rate 0.001, L2 penalty 0.0001, Glorot-uniform initialisation
@@ -16,6 +17,7 @@ loss improvement of 1e-4.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.models.regressors import packed
+from airshed.models.regressors import ROWS_PER_TASK, packed
 from airshed.schema import LABEL, MODEL_FEATURES
 
+ROWS_AT_ONCE = 250
+SUMS_AT_ONCE = 6
+
 
 @dataclass
 class MLPSpec:
@@ -129,29 +134,27 @@ def _blocks(rows: DataFrame) -> RDD:
     return rows.mapInPandas(pack, "block binary").rdd.map(lambda r: np.frombuffer(r["block"]).reshape(-1, width))
 
 
-def fit_mlp(train: DataFrame, spec: MLPSpec | None = None, features: list[str] = MODEL_FEATURES,
-            label: str = LABEL) -> MLPModel:
-    spec = spec or MLPSpec()
-    feats = list(features)
-    rows = packed(train.select(*[F.col(c).cast("double") for c in feats], F.col(label).cast("double").alias("_y")))
-    blocks = _blocks(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    n = blocks.map(len).sum()
-    sizes = [len(feats), *spec.hidden, 1]
-    params = init_params(sizes, spec.seed)
+def summed_gradient(params: list[np.ndarray], blocks: Iterable[np.ndarray]) -> tuple[float, np.ndarray]:
+    """Loss and flat gradient summed over all rows, a few hundred at a time so that they stay in the processor's cache."""
+    loss, total = 0.0, np.zeros(sum(p.size for p in params))
+    for block in blocks:
+        for start in range(0, len(block), ROWS_AT_ONCE):
+            rows = block[start:start + ROWS_AT_ONCE]
+            part, grads = gradient_sums(params, rows[:, :-1], rows[:, -1])
+            loss += part
+            total += _flatten(grads)
+    return loss, total
+
+
+def _adam(params: list[np.ndarray], n: int, spec: MLPSpec, sums: Callable) -> tuple[list[np.ndarray], int]:
+    """The trained weights and the number of passes; ``sums(params)`` is one pass over the ``n`` rows."""
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
     best, stall, t = np.inf, 0, 0
     for t in range(1, spec.max_passes + 1):
-        current = params
-
-        def sums_of(block, current=current):
-            loss, g = gradient_sums(current, block[:, :-1], block[:, -1])
-            return loss, _flatten(g)
-
-        sums = blocks.map(sums_of).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=2)
-        total_loss = sums[0] / n
-        flat = sums[1] / n
-        g = _unflatten(flat, params)
+        loss, total = sums(params)
+        total_loss = loss / n
+        g = _unflatten(total / n, params)
         for i in range(0, len(params), 2):
             g[i] = g[i] + spec.alpha * params[i] / n
         total_loss += 0.5 * spec.alpha * sum(float(np.sum(params[i] ** 2)) for i in range(0, len(params), 2)) / n
@@ -171,6 +174,37 @@ def fit_mlp(train: DataFrame, spec: MLPSpec | None = None, features: list[str] =
         best = min(best, total_loss)
         if stall >= spec.patience:
             break
+    return params, t
+
+
+def _train_in_task(blocks: RDD, params: list[np.ndarray], spec: MLPSpec) -> tuple[list[np.ndarray], int]:
+    def train(part):
+        rows = list(part)
+        yield _adam(params, sum(map(len, rows)), spec, lambda current: summed_gradient(current, rows))
+
+    return blocks.mapPartitions(train).first()
+
+
+def _train_spread(blocks: RDD, params: list[np.ndarray], spec: MLPSpec) -> tuple[list[np.ndarray], int]:
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    # A few partitions' sums are added up sooner than a second stage starts.
+    depth = 1 if blocks.getNumPartitions() <= SUMS_AT_ONCE else 2
+
+    def sums(current: list[np.ndarray]) -> tuple[float, np.ndarray]:
+        parts = blocks.mapPartitions(lambda part: [summed_gradient(current, part)])
+        return parts.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), depth)
+
+    trained = _adam(params, blocks.map(len).sum(), spec, sums)
     blocks.unpersist()
-    return MLPModel(params, feats, t)
+    return trained
 
+
+def fit_mlp(train: DataFrame, spec: MLPSpec | None = None, features: list[str] = MODEL_FEATURES,
+            label: str = LABEL, rows_per_task: int = ROWS_PER_TASK) -> MLPModel:
+    spec = spec or MLPSpec()
+    feats = list(features)
+    columns = [*[F.col(c).cast("double") for c in feats], F.col(label).cast("double").alias("_y")]
+    blocks = _blocks(packed(train.select(*columns), rows_per_task))
+    fit = _train_in_task if blocks.getNumPartitions() == 1 else _train_spread
+    params, passes = fit(blocks, init_params([len(feats), *spec.hidden, 1], spec.seed), spec)
+    return MLPModel(params, feats, passes)

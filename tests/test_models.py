@@ -111,6 +111,23 @@ def test_mlp_predictions_are_finite(planted):
     assert model.passes <= 20
 
 
+def test_mlp_passes_over_few_rows_are_one_job(spark, planted):
+    spark.sparkContext.setJobGroup("passes", "network passes")
+    model = mlp.fit_mlp(planted, mlp.MLPSpec(hidden=(8, 4), max_passes=60), ["a", "b", "c"], "y")
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup("passes")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert model.passes == 60 and 0 < len(jobs_run) < 10
+
+
+def test_mlp_learns_the_same_from_spread_rows(planted):
+    spec = mlp.MLPSpec(hidden=(8, 4), max_passes=20)
+    one = mlp.fit_mlp(planted, spec, ["a", "b", "c"], "y")
+    spread = mlp.fit_mlp(planted.repartition(3), spec, ["a", "b", "c"], "y", rows_per_task=100)
+    assert spread.passes == one.passes
+    for a, b in zip(one.params, spread.params):
+        assert b == pytest.approx(a, rel=1e-6, abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def held_out_rows(spark, sf001):
     rows = complete_rows(jobs.feature_table_current(spark, sf001))
